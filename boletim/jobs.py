@@ -10,11 +10,17 @@ what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boletim.plans import anomalies as an
+from boletim.plans import attendance as att
+from boletim.plans import exploration as ex
 from boletim.plans import checks as chk
 from boletim.plans import outcomes as out
 from boletim.plans.staging import STAGING_TABLES, publish_temp_view, stage
-from boletim.sources.raw import read_raw
+from boletim.operators.metrics import top_k
+from boletim.sources.raw import read_raw, read_raw_tables
+from boletim.session import cut_lineage
 from boletim.sources.warehouse import Warehouse
 
 AGE_MART = "mart_resultado_por_faixa_etaria"
@@ -114,8 +120,6 @@ def mart_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def check_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the declared checks of both marts against the staged registry."""
-    from pyspark.sql import functions as F
-
     parents = {"stg_aluno": staged(spark, data_dir, "aluno")}
     result = None
     for model, mart in mart_frames(spark, data_dir).items():
@@ -139,3 +143,200 @@ def period_sequence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_coherence_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chk.year_coherence_violations(staged(spark, data_dir, "frequencia"), staged(spark, data_dir, "turma"))
+
+
+# ---------------------------------------------------------------- listings behind the checks
+
+
+def _parents(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return staged_all(spark, data_dir, ("escola", "aluno", "turma"))
+
+
+def orphan_enrolment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.orphan_enrolment_rows(staged(spark, data_dir, "turma"), staged(spark, data_dir, "aluno"))
+
+
+def orphan_attendance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _parents(spark, data_dir)
+    return an.orphan_attendance_rows(staged(spark, data_dir, "frequencia"), p["stg_escola"], p["stg_aluno"], p["stg_turma"])
+
+
+def orphan_assessment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _parents(spark, data_dir)
+    return an.orphan_assessment_rows(staged(spark, data_dir, "avaliacao"), p["stg_aluno"], p["stg_turma"])
+
+
+def duplicate_attendance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.duplicate_attendance_rows(staged(spark, data_dir, "frequencia"))
+
+
+def attendance_rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.attendance_rate_conflicts(staged(spark, data_dir, "frequencia"))
+
+
+def duplicate_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.duplicate_student_ids(staged(spark, data_dir, "aluno"))
+
+
+def unknown_subject_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.unknown_subject_codes(read_raw(spark, data_dir, "frequencia"))
+
+
+def unknown_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.unknown_age_bands(staged(spark, data_dir, "aluno"))
+
+
+def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.out_of_range_values(staged(spark, data_dir, "frequencia"), staged(spark, data_dir, "avaliacao"))
+
+
+def students_without_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.students_without_enrolment(staged(spark, data_dir, "aluno"), staged(spark, data_dir, "turma"))
+
+
+def attendance_check_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every staged attendance row per row check; published as view stg_frequencia_verificada."""
+    p = _parents(spark, data_dir)
+    flagged = an.attendance_check_flags(staged(spark, data_dir, "frequencia"), p["stg_escola"], p["stg_aluno"], p["stg_turma"])
+    flagged.createOrReplaceTempView("stg_frequencia_verificada")
+    return flagged
+
+
+def _quarantine(spark: SparkSession, judged: DataFrame, clean_name: str, quarantine_name: str) -> DataFrame:
+    """Write accepted and quarantined rows to two tables in namespace quarantine.
+
+    The judged rows are checkpointed once to the shared checkpoint folder, so
+    both writes read the same materialised split and an executor lost during
+    the second write does not recompute the joins.
+    """
+    judged = cut_lineage(judged)
+    accepted, held = an.split_quarantine(judged)
+    wh = Warehouse(spark)
+    wh.replace_table(accepted, "quarantine", clean_name)
+    return wh.replace_table(held, "quarantine", quarantine_name)
+
+
+def quarantine_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _parents(spark, data_dir)
+    flagged = an.with_attendance_orphan_flags(staged(spark, data_dir, "frequencia"), p["stg_escola"], p["stg_aluno"], p["stg_turma"])
+    return _quarantine(spark, an.attendance_reasons(flagged), "frequencia_aceita", "frequencia_quarentena")
+
+
+def quarantine_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = _parents(spark, data_dir)
+    flagged = an.with_assessment_orphan_flags(staged(spark, data_dir, "avaliacao"), p["stg_aluno"], p["stg_turma"])
+    return _quarantine(spark, an.assessment_reasons(flagged), "avaliacao_aceita", "avaliacao_quarentena")
+
+
+# ---------------------------------------------------------------- attendance
+
+
+ATTENDANCE_MART = "mart_frequencia_por_escola"
+
+
+def attendance_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the school attendance mart and replace it in namespace marts."""
+    mart = att.attendance_by_school(staged(spark, data_dir, "frequencia"))
+    return Warehouse(spark).replace_table(mart, "marts", ATTENDANCE_MART)
+
+
+def attendance_by_school_and_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_by_school_and_subject(staged(spark, data_dir, "frequencia"))
+
+
+def attendance_by_month_and_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_by_month_and_subject(staged(spark, data_dir, "frequencia"))
+
+
+def attendance_by_school_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_by_school_neighbourhood(staged(spark, data_dir, "frequencia"), staged(spark, data_dir, "escola"))
+
+
+def student_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.student_attendance_summary(staged(spark, data_dir, "frequencia"))
+
+
+def attendance_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_periods(staged(spark, data_dir, "frequencia"))
+
+
+def enrolment_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.enrolment_transfers(staged(spark, data_dir, "turma"))
+
+
+def grades_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.grades_by_term(staged(spark, data_dir, "avaliacao"))
+
+
+def pass_rates_by_attendance_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    summary = att.student_attendance_summary(staged(spark, data_dir, "frequencia"))
+    return att.pass_rates_by_attendance_quartile(outcomes_from(spark, data_dir), summary)
+
+
+def approx_attendance_median_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.approx_attendance_median_by_subject(staged(spark, data_dir, "frequencia"))
+
+
+def approx_distinct_students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.approx_distinct_students_by_school(staged(spark, data_dir, "frequencia"))
+
+
+# ---------------------------------------------------------------- exploration
+
+
+def _raw_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return read_raw_tables(spark, data_dir)
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.profile_tables(_raw_all(spark, data_dir))
+
+
+def clean_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.clean_assessments(read_raw(spark, data_dir, "avaliacao"))
+
+
+def attendance_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.attendance_by_subject(read_raw(spark, data_dir, "frequencia"))
+
+
+def age_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.age_band_shares(read_raw(spark, data_dir, "aluno"))
+
+
+def top_neighbourhoods_by_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.top_neighbourhoods_by_students(read_raw(spark, data_dir, "aluno"))
+
+
+def neighbourhood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.neighbourhood_counts(read_raw(spark, data_dir, "aluno"))
+
+
+def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.grade_distribution(clean_assessments(spark, data_dir))
+
+
+def grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.grade_matrix(clean_assessments(spark, data_dir), read_raw(spark, data_dir, "aluno"))
+
+
+def approx_grade_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.approx_grade_quartiles(clean_assessments(spark, data_dir))
+
+
+def approx_top_neighbourhoods_by_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ex.approx_top_neighbourhoods_by_students(read_raw(spark, data_dir, "aluno"))
+
+
+def top_neighbourhoods_by_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest rows of the neighbourhood mart, numbered."""
+    mart = out.pass_rates_by_neighbourhood(outcomes_from(spark, data_dir))
+    return top_k(mart, [F.col("total_alunos").desc(), F.col("bairro").asc()], 5)
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    outcomes = outcomes_from(spark, data_dir)
+    return out.mart_reconciliation(
+        outcomes,
+        {AGE_MART: out.pass_rates_by_age_band(outcomes), NEIGHBOURHOOD_MART: out.pass_rates_by_neighbourhood(outcomes)},
+    )

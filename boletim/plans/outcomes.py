@@ -105,3 +105,32 @@ def pass_rates_rollup(outcomes: DataFrame) -> DataFrame:
         "total_alunos",
         *[safe_percent(F.col(f"__k_{n}"), F.col("total_alunos")).alias(n) for n in conds],
     )
+
+
+def mart_reconciliation(outcomes: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
+    """Per mart: groups, summed totals against the outcome count, and groups not at 100%.
+
+    A subject's pass plus fail share must be 100.00, or 100.01 on a rounding tie.
+    """
+    rows = outcomes.agg(F.count(F.lit(1)).alias("linhas_resultado"))
+    result = None
+    for name, mart in marts.items():
+        off = F.lit(False)
+        for s in CORE_SUBJECTS:
+            total = F.col(f"pct_alunos_aprovados_{s}") + F.col(f"pct_alunos_reprovados_{s}")
+            off = off | ~F.coalesce(total.isin(100, 100.01), F.lit(False))
+        summary = mart.agg(
+            F.count(F.lit(1)).alias("grupos"),
+            F.coalesce(F.sum("total_alunos"), F.lit(0)).cast("bigint").alias("soma_total_alunos"),
+            F.count_if(off).alias("grupos_fora_de_100"),
+        ).crossJoin(rows)
+        one = summary.select(
+            F.lit(name).alias("modelo"),
+            "grupos",
+            "soma_total_alunos",
+            "linhas_resultado",
+            "grupos_fora_de_100",
+            ((F.col("soma_total_alunos") == F.col("linhas_resultado")) & (F.col("grupos_fora_de_100") == 0)).alias("ok"),
+        )
+        result = one if result is None else result.unionByName(one)
+    return result
