@@ -9,18 +9,24 @@ what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.plans import anomalies as an
 from boletim.plans import attendance as att
 from boletim.plans import exploration as ex
+from boletim.plans import incremental as inc
+from boletim.plans import refresh as rf
+from boletim.streaming import jobs as sj
 from boletim.plans import checks as chk
 from boletim.plans import outcomes as out
 from boletim.plans.staging import STAGING_TABLES, publish_temp_view, stage
 from boletim.operators.metrics import top_k
-from boletim.sources.raw import read_raw, read_raw_tables
-from boletim.session import cut_lineage
+from boletim.sources.raw import RAW_TABLES, ingest, read_raw, read_raw_tables
+from boletim.sources.raw import raw_schema_report as raw_schema_report_of
+from boletim.session import checkpoint_root, cut_lineage
 from boletim.sources.warehouse import Warehouse
 
 AGE_MART = "mart_resultado_por_faixa_etaria"
@@ -340,3 +346,132 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         outcomes,
         {AGE_MART: out.pass_rates_by_age_band(outcomes), NEIGHBOURHOOD_MART: out.pass_rates_by_neighbourhood(outcomes)},
     )
+
+
+# ---------------------------------------------------------------- load and refresh
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the five raw extracts into namespace raw; one row per table with its rows."""
+    return ingest(spark, data_dir, Warehouse(spark))
+
+
+def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_schema_report_of(spark, data_dir)
+
+
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staging views over the raw tables (loading them if absent) and rewrite both marts."""
+    wh = Warehouse(spark)
+    if not all(wh.exists("raw", t) for t in RAW_TABLES):
+        ingest(spark, data_dir, wh)
+    return rf.refresh_marts(spark, wh)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.end_to_end_refresh(spark, data_dir, Warehouse(spark))
+
+
+# ---------------------------------------------------------------- increments
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/boletim/{job}/{uuid.uuid4().hex}"
+
+
+def incremental_attendance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the attendance extract as one increment into a month-partitioned table."""
+    path = _run_folder(spark, "frequencia_por_mes")
+    raw = read_raw(spark, data_dir, "frequencia")
+    return inc.load_attendance_increment(spark, raw, "frequencia", f"{path}/tabela")
+
+
+def merge_attendance_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attendance record once, with the rate of its latest arrival in the extract."""
+    staged_rows = inc.with_arrival_order(staged(spark, data_dir, "frequencia"))
+    return inc.latest_rates(staged_rows, "chegada")
+
+
+def incremental_outcomes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the assessment extract, as one increment, into stored outcomes."""
+    path = _run_folder(spark, "resultados")
+    return inc.refresh_outcomes(
+        spark,
+        read_raw(spark, data_dir, "avaliacao"),
+        "avaliacao",
+        f"{path}/recebidas",
+        f"{path}/resultados",
+        staged(spark, data_dir, "aluno"),
+        staged(spark, data_dir, "turma"),
+    )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    schema = read_raw(spark, data_dir, table).schema
+    return sj.read_arrivals(spark, data_dir, schema, f"{table}.parquet")
+
+
+def stream_stage_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_avaliacao")
+    sj.run(sj.stage_to_table(_arrivals(spark, data_dir, "avaliacao"), "avaliacao", f"{path}/tabela", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/tabela")
+
+
+def stream_stage_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_frequencia")
+    sj.run(sj.stage_to_table(_arrivals(spark, data_dir, "frequencia"), "frequencia", f"{path}/tabela", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/tabela")
+
+
+def stream_dedupe_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_frequencia_unica")
+    sj.run(sj.dedupe_to_table(_arrivals(spark, data_dir, "frequencia"), f"{path}/tabela", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/tabela")
+
+
+def stream_quarantine_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_quarentena")
+    p = _parents(spark, data_dir)
+    sj.run(
+        sj.quarantine_to_tables(
+            _arrivals(spark, data_dir, "frequencia"),
+            p["stg_escola"],
+            p["stg_aluno"],
+            p["stg_turma"],
+            f"{path}/aceitas",
+            f"{path}/quarentena",
+            f"{path}/checkpoint",
+        )
+    )
+    return spark.read.parquet(f"{path}/quarentena").drop("lote")
+
+
+def stream_attendance_by_school_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_escola_mes")
+    sj.run(sj.attendance_by_school_month(_arrivals(spark, data_dir, "frequencia"), f"{path}/resultado", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/resultado")
+
+
+def stream_attendance_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_verificacoes")
+    sj.run(sj.attendance_check_counts(_arrivals(spark, data_dir, "frequencia"), f"{path}/resultado", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/resultado")
+
+
+def stream_pass_rates_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = _run_folder(spark, "stream_faixa_etaria")
+    sj.run(
+        sj.pass_rates_by_age_band_stream(
+            _arrivals(spark, data_dir, "avaliacao"),
+            staged(spark, data_dir, "aluno"),
+            staged(spark, data_dir, "turma"),
+            f"{path}/estado",
+            f"{path}/mart",
+            f"{path}/checkpoint",
+        )
+    )
+    return spark.read.parquet(f"{path}/mart")
