@@ -6,7 +6,8 @@ and writes with a checkpoint location, so a restart resumes from recorded
 progress.  Sinks are exactly-once: the file sink commits through its own log,
 and ``foreachBatch`` writers either overwrite a whole result or write each
 batch to a folder named by its batch id, so a replayed batch replaces itself.
-State that grows with the data (seen rows for deduplication) lives in the
+Writers drain what has arrived and stop (available-now) unless given a
+processing-time ``interval``, for a long-running stream.  State that grows with the data (seen rows for deduplication) lives in the
 RocksDB state store, which keeps it on local disk and in the checkpoint rather
 than on the JVM heap.
 """
@@ -50,17 +51,17 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def stage_to_table(
-    arrivals: DataFrame, table: str, sink_path: str, checkpoint: str, available_now: bool = True
+    arrivals: DataFrame, table: str, sink_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each arriving row, staged, to a Parquet staging table."""
     staged = stage(arrivals, table)
     writer = staged.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.outputMode("append").start()
 
 
 def dedupe_to_table(
-    arrivals: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True
+    arrivals: DataFrame, sink_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append only the first arrival of each distinct staged attendance row."""
     spark = arrivals.sparkSession
@@ -68,7 +69,7 @@ def dedupe_to_table(
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     firsts = stage(arrivals, "frequencia").dropDuplicates(list(ATTENDANCE_COLUMNS))
     writer = firsts.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.outputMode("append").start()
 
 
@@ -84,7 +85,7 @@ def quarantine_to_tables(
     clean_path: str,
     quarantine_path: str,
     checkpoint: str,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Route each arriving attendance row to the clean table or to quarantine.
 
@@ -105,7 +106,7 @@ def quarantine_to_tables(
             batch.unpersist()
 
     writer = judged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -116,7 +117,7 @@ def _overwrite_result(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def attendance_by_school_month(arrivals: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def attendance_by_school_month(arrivals: DataFrame, result_path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Running rows and mean valid rate per school and month; late rows update their month.
 
     The state holds one (rows, sum, count) per school and month, so it stays
@@ -133,7 +134,7 @@ def attendance_by_school_month(arrivals: DataFrame, result_path: str, checkpoint
     writer = result.writeStream.outputMode("complete").foreachBatch(_overwrite_result(result_path)).option(
         "checkpointLocation", checkpoint
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -147,7 +148,7 @@ def _stream_checks():
     return out_
 
 
-def attendance_check_counts(arrivals: DataFrame, result_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def attendance_check_counts(arrivals: DataFrame, result_path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Running violation counts of attendance's row-level checks (one global aggregate)."""
     checks = _stream_checks()
     staged = stage(arrivals, "frequencia")
@@ -163,7 +164,7 @@ def attendance_check_counts(arrivals: DataFrame, result_path: str, checkpoint: s
         batch.select(F.inline(rows)).write.mode("overwrite").parquet(result_path)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -174,7 +175,7 @@ def pass_rates_by_age_band_stream(
     store: str,
     mart_path: str,
     checkpoint: str,
-    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the age-band mart current as assessment rows arrive.
 
@@ -192,5 +193,5 @@ def pass_rates_by_age_band_stream(
         out.pass_rates_by_age_band(outcomes).write.mode("overwrite").parquet(mart_path)
 
     writer = arrivals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
