@@ -15,9 +15,10 @@ A check with thresholds passes up to ``warn_after`` violations, warns up to
 ``error_after`` and errors above; a check without thresholds errors on any
 violation.  The report never raises: the caller decides what a failure means.
 
-Row-level checks of one relation (not-null, range, expression) are evaluated
-together in a single aggregation, so the relation is scanned once for all of
-them; the grouped kinds each need their own shuffle.
+Row-level, accepted-values and relationship checks of one relation are
+evaluated together in a single aggregation, so the relation is scanned once
+for all of them; unique and unique-combination checks each need their own
+grouping.
 """
 
 from __future__ import annotations
@@ -139,39 +140,58 @@ def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column:
 def check_report(
     df: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """One row per check: verificacao, colunas, violacoes, estado."""
+    """One row per check, in the given order: verificacao, colunas, violacoes, estado.
+
+    Row-level, accepted-values and relationship checks share one pass: parent
+    keys are attached as orphan flags (distinct keys only, broadcast when Spark
+    finds them small enough), then a single aggregation counts every check.
+    Unique and unique-combination checks each need their own grouping.
+    """
+    flagged = df
+    counters = {}
+    for i, c in enumerate(checks):
+        if c.kind in ROW_LEVEL:
+            counters[i] = F.count_if(c.failing_row())
+        elif c.kind == "accepted_values":
+            col = F.col(c.column)
+            counters[i] = F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(c.values)), col))
+        elif c.kind == "relationship":
+            name = f"__orphan_{i}"
+            flagged = orphan_flag(flagged, c.column, parents[c.parent], c.parent_column or c.column, name)
+            counters[i] = F.count_if(F.col(name))
     parts: list[DataFrame] = []
-    row_level = [c for c in checks if c.kind in ROW_LEVEL]
-    if row_level:
-        counts = df.agg(*[F.count_if(c.failing_row()).alias(f"__v{i}") for i, c in enumerate(row_level)])
+    if counters:
+        counts = flagged.agg(*[expr.alias(f"__v{i}") for i, expr in counters.items()])
         rows = F.array(
             *[
                 F.struct(
-                    F.lit(c.kind).alias("verificacao"),
-                    F.lit(c.label).alias("colunas"),
-                    F.col(f"__v{i}").alias("violacoes"),
-                    c.grade(F.col(f"__v{i}")).alias("estado"),
+                    F.lit(i).alias("ordem"),
+                    F.lit(checks[i].kind).alias("verificacao"),
+                    F.lit(checks[i].label).alias("colunas"),
+                    F.col(f"__v{i}").cast("bigint").alias("violacoes"),
+                    checks[i].grade(F.col(f"__v{i}")).alias("estado"),
                 )
-                for i, c in enumerate(row_level)
+                for i in counters
             ]
         )
         parts.append(counts.select(F.inline(rows)))
-    for c in checks:
-        if c.kind in ROW_LEVEL:
+    for i, c in enumerate(checks):
+        if i in counters:
             continue
         n = c.violations(df, parents).agg(F.count(F.lit(1)).alias("violacoes"))
         parts.append(
             n.select(
+                F.lit(i).alias("ordem"),
                 F.lit(c.kind).alias("verificacao"),
                 F.lit(c.label).alias("colunas"),
-                F.col("violacoes"),
+                F.col("violacoes").cast("bigint"),
                 c.grade(F.col("violacoes")).alias("estado"),
             )
         )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("verificacao", "colunas", F.col("violacoes").cast("bigint"), "estado")
+    return out.orderBy("ordem").select("verificacao", "colunas", "violacoes", "estado")
 
 
 def check_flags(df: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
