@@ -39,8 +39,12 @@ def student_outcomes(
 ) -> DataFrame:
     """Pass or fail per subject for each student and class, from staged inputs."""
     keys = list(KEYS)
-    grades = require_values(assessments, [*keys, *subjects]).select(*keys, *subjects).distinct()
-    registry = require_values(students, [*keys, "bairro"]).select(*OUTCOME_KEYS).distinct()
+    # Grades and registry rows are hash-partitioned by (student, class) before
+    # their deduplication: that one exchange serves the distinct, both joins
+    # and the per-student aggregation, instead of one exchange per step.
+    # Repeats are rare, so little is lost by skipping the map-side distinct.
+    grades = require_values(assessments, [*keys, *subjects]).select(*keys, *subjects).repartition(*keys).distinct()
+    registry = require_values(students, [*keys, "bairro"]).select(*OUTCOME_KEYS).repartition(*keys).distinct()
     enrolled = require_values(enrolments, keys).select(*keys)
     joined = grades.join(enrolled, keys, "left_semi").join(registry, keys, "inner")
     means = joined.groupBy(*OUTCOME_KEYS).agg(*[F.avg(s).alias(s) for s in subjects])
