@@ -98,3 +98,8 @@ def in_range_or_null(c: str | Column, lo: float, hi: float) -> Column:
     """Value if it lies within the inclusive bounds, else NULL (for filtered means)."""
     c = col_of(c)
     return F.when(c.between(lo, hi), c)
+
+
+def default_if_null(c: str | Column, value) -> Column:
+    """The value, or ``value`` where it is NULL."""
+    return F.coalesce(col_of(c), F.lit(value))

@@ -127,3 +127,24 @@ def test_quality_report_has_85_checks(staged, outcomes):
     assert report.count() == 85
     states = {r.estado for r in report.collect()}
     assert states <= {"pass", "warn", "error"}
+
+
+def test_alternative_subject_map_swaps_science_and_mathematics(spark):
+    from boletim.plans.staging import SUBJECTS_SWAPPED, assessments_sql
+
+    raw = fx.raw_frames(spark)["avaliacao"]
+    swapped = raw.selectExpr(*assessments_sql(raw.schema, SUBJECTS_SWAPPED)).where("bimestre = 3").first()
+    assert (swapped.matematica, swapped.ciencias) == (7.0, 6.0)
+
+
+def test_column_helpers(spark):
+    from boletim.functions import default_if_null, flag, recode_keep, recode_strict
+
+    df = spark.createDataFrame([("a", None), ("z", 2)], "code string, n int")
+    rows = df.select(
+        recode_strict("code", {"a": "A"}).alias("strict"),
+        recode_keep("code", {"a": "A"}).alias("keep"),
+        default_if_null("n", 0).alias("n"),
+        flag(F.col("n") > 1).alias("f"),
+    ).collect()
+    assert [tuple(r) for r in rows] == [("A", "A", 0, 0), (None, "z", 2, 1)]
