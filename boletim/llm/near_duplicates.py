@@ -5,9 +5,10 @@ shingles with the smallest random hashes and keeps them in text order; two
 texts share a sample only if those shingles agree *and* come in the same
 order, which makes the chance follow the edit similarity rather than the mere
 overlap of sets.  Each sample has three depths.  Texts that share one are
-compared with one lead text, never all with all: the shallow depth brings
-distant copies together, the deeper ones split large groups into closer and
-closer ones, each with a lead of its own.  A link counts only after alignment.
+compared with two lead texts, the first and the last by id, never all with
+all: the shallow depth brings distant copies together, the deeper ones split
+large groups into closer and closer ones, each with leads of its own.  A link
+counts only after alignment.
 """
 
 from __future__ import annotations
@@ -30,23 +31,32 @@ SIMILARITY = 0.8
 SAMPLES = 20
 #: Shingles in a sample, at each of its depths.
 DEPTHS = (4, 6, 8)
+#: Hashes computed at a time, which bounds the memory that a long text takes.
+MATRIX = 1 << 20
 
 
 def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, depths: tuple[int, ...] = DEPTHS) -> np.ndarray:
     """Keys by sample and depth: the smallest shingles under a random order, hashed in text order."""
     size = min(max(depths), len(shingles))
     seeds = mix(np.arange(1, samples + 1, dtype=np.uint64))
+    rows = np.arange(samples)
     smallest = np.empty((samples, size), np.int64)
-    for i, seed in enumerate(seeds):
-        order = mix(shingles ^ seed)
-        places = np.argpartition(order, size - 1)[:size]
-        smallest[i] = places[np.argsort(order[places])]
+    for some in np.array_split(rows, -(-samples * len(shingles) // MATRIX)):
+        order = mix(shingles ^ seeds[some][:, None])
+        # Nearly always the smallest values lie under this bound, which leaves few to sort.
+        bound = np.uint64(min(1.0, 4 * size / len(shingles)) * (2**64 - 2**12))
+        row, place = np.nonzero(order <= bound)
+        counts = np.bincount(row, minlength=len(some))
+        if counts.min() < size:
+            smallest[some] = np.argsort(order, axis=1, kind="stable")[:, :size]
+            continue
+        ranked = place[np.lexsort((order[row, place], row))]
+        smallest[some] = ranked[(np.cumsum(counts) - counts)[:, None] + np.arange(size)]
     keys = np.empty((samples, len(depths)), np.uint64)
+    powers = np.multiply.accumulate(np.full(size, MIX_1))
     for j, depth in enumerate(depths):
-        key = seeds + np.uint64(depth)
-        for place in np.sort(smallest[:, :depth], axis=1).T:
-            key = mix(key * MIX_1 + shingles[place])
-        keys[:, j] = key
+        in_text = shingles[np.sort(smallest[:, :depth], axis=1)]
+        keys[:, j] = mix((in_text * powers[: in_text.shape[1]]).sum(axis=1) ^ (seeds + np.uint64(2 * depth)))
     return keys
 
 
@@ -127,8 +137,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # A text that shares a deep sample shares the shallow one too, so only shared shallow ones are looked into.
     shared = store.write(samples.groupBy(F.col("keys")[0].alias("shallow")).agg(F.count("*").alias("n")).where("n > 1"))
     met = store.write(samples.join(shared, F.col("keys")[0] == F.col("shallow")).select("id", F.explode("keys").alias("key")))
-    leads = store.write(met.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1"))
-    pairs = store.write(met.join(leads, "key").where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct())
+    leads = store.write(met.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
+    led = met.join(leads, "key")
+    with_first = led.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    with_last = led.where("id > first AND id < last").select(F.col("id").alias("a"), F.col("last").alias("b"))
+    pairs = store.write(with_first.unionByName(with_last).distinct())
     store.drop(samples, shared, met, leads)
     links = store.write(verified(pairs, texts).where("similar").select("a", "b"))
     classes = store.write(connected_components(links, store))
