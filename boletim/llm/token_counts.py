@@ -66,7 +66,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, limit: int =
     missing = store.write(keyed.join(known(), "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     if not missing.isEmpty():
         misses = normal.join(missing, "doc_id").where(content == F.col("digest")).select("digest", "text")
-        counted = misses.mapInArrow(encode, "digest string, n_tokens long")
+        counted = misses.mapInArrow(encode, "digest string, n_tokens long").dropDuplicates(["digest"])
         counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
     counts = store.write(known())  # read as a plain table, the join below can split a text that fills much of the corpus
     store.drop(missing)
