@@ -43,7 +43,8 @@ def student_id(c: str | Column, data_type: DataType) -> Column:
 
 def lenient_int(c: str | Column, type_name: str = "int") -> Column:
     """Whole number read from text after trimming spaces; anything else NULL."""
-    return F.trim(col_of(c).cast("string")).try_cast(type_name)
+    text = F.trim(col_of(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(type_name))
 
 
 def recode_strict(c: str | Column, mapping: Mapping[str, str]) -> Column:
@@ -61,8 +62,12 @@ def recode_keep(c: str | Column, mapping: Mapping[str, str]) -> Column:
 
 
 def round_decimal(c: str | Column, scale: int, precision_type: str = MEAN_DECIMAL) -> Column:
-    """Double taken to decimal at 15 significant digits, then rounded half away from zero."""
-    return F.round(col_of(c).cast(precision_type), scale)
+    """Double taken to decimal at 15 significant digits, then rounded half away from zero.
+
+    Values too large for that type keep fewer decimals instead of overflowing.
+    """
+    usual, large = col_of(c).try_cast(precision_type), col_of(c).try_cast("decimal(38,6)")
+    return F.round(F.coalesce(usual, large), scale)
 
 
 def safe_percent(k: str | Column, n: str | Column, scale: int = 2, out_type: str = "decimal(5,2)") -> Column:
@@ -74,9 +79,8 @@ def safe_percent(k: str | Column, n: str | Column, scale: int = 2, out_type: str
     """
     k, n = col_of(k).cast("bigint"), col_of(n).cast("bigint")
     unit = 10**scale
-    scaled = (k * F.lit(200 * unit) + n).cast("decimal(38,0)") / (n * F.lit(2)).cast("decimal(38,0)")
-    whole = F.floor(scaled).cast("decimal(38,0)")
-    return F.when(n != 0, (whole / F.lit(unit)).cast(out_type))
+    whole = F.call_function("div", k * F.lit(200 * unit) + n, F.nullif(n, F.lit(0)) * F.lit(2))
+    return (whole.cast("decimal(38,0)") / F.lit(unit)).cast(out_type)
 
 
 def flag(condition: Column) -> Column:

@@ -9,7 +9,7 @@ what they wrote.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from boletim.plans import checks as chk
 from boletim.plans import outcomes as out
 from boletim.plans.staging import STAGING_TABLES, publish_temp_view, stage
 from boletim.operators.metrics import top_k
-from boletim.sources.raw import RAW_TABLES, ingest, read_raw, read_raw_tables
+from boletim.sources.raw import ingest, read_raw, read_raw_tables, table_path
 from boletim.sources.raw import raw_schema_report as raw_schema_report_of
 from boletim.session import checkpoint_root, cut_lineage
 from boletim.sources.warehouse import Warehouse
@@ -361,10 +361,9 @@ def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish staging views over the raw tables (loading them if absent) and rewrite both marts."""
+    """Load the extract, publish staging views over its raw tables and rewrite both marts."""
     wh = Warehouse(spark)
-    if not all(wh.exists("raw", t) for t in RAW_TABLES):
-        ingest(spark, data_dir, wh)
+    ingest(spark, data_dir, wh)
     return rf.refresh_marts(spark, wh)
 
 
@@ -375,27 +374,28 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- increments
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/boletim/{job}/{uuid.uuid4().hex}"
+def _state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its state for one input folder, so that its next run goes on from there."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
+    return f"{checkpoint_root(spark)}/boletim/{job}/{source}"
 
 
 def incremental_attendance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the attendance extract as one increment into a month-partitioned table."""
-    path = _run_folder(spark, "frequencia_por_mes")
+    path = _state_folder(spark, "frequencia_por_mes", data_dir)
     raw = read_raw(spark, data_dir, "frequencia")
     return inc.load_attendance_increment(spark, raw, "frequencia", f"{path}/tabela")
 
 
 def merge_attendance_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attendance record once, with the rate of its latest arrival in the extract."""
-    staged_rows = inc.with_arrival_order(staged(spark, data_dir, "frequencia"))
+    staged_rows = staged(spark, data_dir, "frequencia").withColumn("chegada", inc.arrival_order())
     return inc.latest_rates(staged_rows, "chegada")
 
 
 def incremental_outcomes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the assessment extract, as one increment, into stored outcomes."""
-    path = _run_folder(spark, "resultados")
+    path = _state_folder(spark, "resultados", data_dir)
     return inc.refresh_outcomes(
         spark,
         read_raw(spark, data_dir, "avaliacao"),
@@ -412,29 +412,29 @@ def incremental_outcomes_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = read_raw(spark, data_dir, table).schema
-    return sj.read_arrivals(spark, data_dir, schema, f"{table}.parquet")
+    return sj.read_arrivals(spark, table_path(data_dir, table), schema)
 
 
 def stream_stage_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_avaliacao")
+    path = _state_folder(spark, "stream_avaliacao", data_dir)
     sj.run(sj.stage_to_table(_arrivals(spark, data_dir, "avaliacao"), "avaliacao", f"{path}/tabela", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/tabela")
 
 
 def stream_stage_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_frequencia")
+    path = _state_folder(spark, "stream_frequencia", data_dir)
     sj.run(sj.stage_to_table(_arrivals(spark, data_dir, "frequencia"), "frequencia", f"{path}/tabela", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/tabela")
 
 
 def stream_dedupe_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_frequencia_unica")
+    path = _state_folder(spark, "stream_frequencia_unica", data_dir)
     sj.run(sj.dedupe_to_table(_arrivals(spark, data_dir, "frequencia"), f"{path}/tabela", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/tabela")
 
 
 def stream_quarantine_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_quarentena")
+    path = _state_folder(spark, "stream_quarentena", data_dir)
     p = _parents(spark, data_dir)
     sj.run(
         sj.quarantine_to_tables(
@@ -451,19 +451,19 @@ def stream_quarantine_attendance(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_attendance_by_school_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_escola_mes")
+    path = _state_folder(spark, "stream_escola_mes", data_dir)
     sj.run(sj.attendance_by_school_month(_arrivals(spark, data_dir, "frequencia"), f"{path}/resultado", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/resultado")
 
 
 def stream_attendance_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_verificacoes")
+    path = _state_folder(spark, "stream_verificacoes", data_dir)
     sj.run(sj.attendance_check_counts(_arrivals(spark, data_dir, "frequencia"), f"{path}/resultado", f"{path}/checkpoint"))
     return spark.read.parquet(f"{path}/resultado")
 
 
 def stream_pass_rates_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = _run_folder(spark, "stream_faixa_etaria")
+    path = _state_folder(spark, "stream_faixa_etaria", data_dir)
     sj.run(
         sj.pass_rates_by_age_band_stream(
             _arrivals(spark, data_dir, "avaliacao"),

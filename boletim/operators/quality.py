@@ -112,6 +112,10 @@ class Check:
         )
 
 
+#: Tasks over which the child rows of one parent are spread.
+SALTS = 8
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key is absent from the parent's non-NULL keys.
 
@@ -125,16 +129,17 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
 
 
 def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
-    """``child`` with a boolean column ``name``: true when its non-NULL key has no parent."""
-    keys = (
-        parent.where(F.col(parent_column).isNotNull())
-        .select(F.col(parent_column).alias(f"__key_{name}"))
-        .distinct()
-        .withColumn(f"__hit_{name}", F.lit(True))
-    )
-    joined = child.join(keys, F.col(column) == F.col(f"__key_{name}"), "left")
-    flagged = F.col(column).isNotNull() & F.col(f"__hit_{name}").isNull()
-    return joined.withColumn(name, flagged).drop(f"__key_{name}", f"__hit_{name}")
+    """``child`` with a boolean column ``name``: true when its non-NULL key has no parent.
+
+    One parent may own a large part of the child rows.  They are dealt over
+    ``SALTS`` tasks by a hash of the row, and every parent key goes to each.
+    """
+    key, hit, salt = f"__key_{name}", f"__hit_{name}", f"__salt_{name}"
+    distinct = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(key)).distinct()
+    keys = distinct.select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias(salt), F.lit(True).alias(hit))
+    dealt = F.pmod(F.xxhash64(*child.columns), F.lit(SALTS))
+    joined = child.join(keys, (F.col(column) == F.col(key)) & (dealt == F.col(salt)), "left")
+    return joined.withColumn(name, F.col(column).isNotNull() & F.col(hit).isNull()).drop(key, hit, salt)
 
 
 def check_report(

@@ -9,7 +9,7 @@ the same job, and a lost executor recomputes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.functions import month_start
@@ -79,13 +79,9 @@ def latest_rates(attendance: DataFrame, order_col: str) -> DataFrame:
     )
 
 
-def with_arrival_order(df: DataFrame, name: str = "chegada") -> DataFrame:
-    """Arrival order of rows read from one file: its position in the file.
-
-    Spark numbers rows by partition and by position within it, and a single
-    file's splits are read in file order, so later rows get larger numbers.
-    """
-    return df.withColumn(name, F.monotonically_increasing_id())
+def arrival_order() -> Column:
+    """Arrival order of rows read from Parquet files: by the file's time, its name, and the place in the file."""
+    return F.struct("_metadata.file_modification_time", "_metadata.file_name", "_metadata.row_index")
 
 
 # ---------------------------------------------------------------- outcomes
@@ -105,21 +101,20 @@ def refresh_outcomes(
     The increment's staged rows replace its earlier copy in the store of
     received assessments; the student-class pairs it touches are recomputed
     from all rows received for them and replace their stored outcomes (pairs
-    that no longer qualify disappear); other pairs keep their rows.
+    that no longer qualify disappear); other pairs keep their rows.  Received
+    rows are only ever added, one partition per increment, so outcomes lost by
+    a stop midway are computed again from them.
     Returns the stored outcomes.
     """
     keys = list(out.KEYS)
     new = stage(raw_increment, "avaliacao").withColumn(INCREMENT, F.lit(increment_id))
-    received = _read_or_none(spark, received_path, new.schema)
-    all_received = new if received is None else received.where(F.col(INCREMENT) != F.lit(increment_id)).unionByName(new)
-    all_received = cut_lineage(all_received)
-    touched = new.select(*keys).distinct()
-    recomputed = out.student_outcomes(
-        all_received.join(touched, keys, "left_semi"), students, enrolments
-    )
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(INCREMENT).parquet(received_path)
+    received = spark.read.schema(new.schema).parquet(received_path)
+    touched = received.where(F.col(INCREMENT) == F.lit(increment_id)).select(*keys).distinct()
     stored = _read_or_none(spark, outcomes_path)
+    rows = received if stored is None else received.join(touched, keys, "left_semi")
+    recomputed = out.student_outcomes(rows, students, enrolments)
     merged = recomputed if stored is None else stored.join(touched, keys, "left_anti").unionByName(recomputed)
     merged = cut_lineage(merged)
-    all_received.write.mode("overwrite").parquet(received_path)
     merged.write.mode("overwrite").parquet(outcomes_path)
     return spark.read.parquet(outcomes_path)

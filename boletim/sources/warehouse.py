@@ -1,14 +1,16 @@
 """Where relations are published: namespaces, tables and views.
 
-Tables are written as Parquet under a warehouse root and registered in the
-session catalog with an explicit location, so a rerun in a fresh session (after
-a stop midway, for instance) replaces them instead of tripping over a
-directory left behind.  The root defaults to the session's
+Each version of a table is written as Parquet to a folder of its own, and the
+session catalog is pointed at it once it is complete.  Readers of the version
+before go on undisturbed, and a stop midway leaves the old table in place.
+Superseded folders stay until the warehouse's owner clears them.  The root defaults to the session's
 ``spark.sql.warehouse.dir``, which a cluster points at shared storage.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,14 +46,20 @@ class Warehouse:
     def ensure_namespace(self, namespace: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
-    def replace_table(self, df: DataFrame, namespace: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` in full as ``namespace.name``, replacing what was there."""
+    def replace_table(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
+        """Write ``df`` in full as a new version of ``namespace.name`` and return that version."""
         self.ensure_namespace(namespace)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(namespace, name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(f"`{namespace}`.`{name}`")
-        return self.table(namespace, name)
+        path = f"{self.location(namespace, name)}/{uuid4().hex}"
+        df.write.parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        table = f"`{namespace}`.`{name}`"
+        if self.exists(namespace, name) and self.table(namespace, name).dtypes == written.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet", schema=written.schema)
+        self.spark.catalog.refreshTable(f"{namespace}.{name}")
+        return written
 
     def replace_view(self, namespace: str, name: str, select_sql: str) -> DataFrame:
         """Publish an always-current view defined by a SELECT over catalog tables."""

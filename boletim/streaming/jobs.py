@@ -32,15 +32,15 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Stream of raw rows from Parquet files arriving in ``folder``."""
+    """Stream of raw rows from ``path``: a folder in which Parquet files arrive, or one file."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -65,7 +65,7 @@ def dedupe_to_table(
 ) -> StreamingQuery:
     """Append only the first arrival of each distinct staged attendance row."""
     spark = arrivals.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     firsts = stage(arrivals, "frequencia").dropDuplicates(list(ATTENDANCE_COLUMNS))
     writer = firsts.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint)
@@ -73,10 +73,6 @@ def dedupe_to_table(
     return writer.outputMode("append").start()
 
 
-def _per_batch_folder(base: str) -> Callable[[DataFrame, int], str]:
-    return lambda df, batch_id: f"{base}/lote={batch_id}"
-
-
 def quarantine_to_tables(
     arrivals: DataFrame,
     schools: DataFrame,
