@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
 
 import numpy as np
 
@@ -17,8 +16,10 @@ import numpy as np
 SPACED_WORDS = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 #: White space outside ASCII, and control characters that only some libraries count as white space.
 UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-MAX_WORDS = 300_000
-MAX_WORD = 200
+#: Words that a worker remembers, which bounds its memory, and the longest that it keeps.
+MAX_WORDS, MAX_WORD = 1_000_000, 200
+#: A control character that no word holds stands between words that are encoded together.
+MARK = "\x1f"
 
 
 def read_vocabulary(path: str) -> str:
@@ -28,43 +29,66 @@ def read_vocabulary(path: str) -> str:
 
 
 class WordEncoder:
-    """Encodes whole texts; ``keep`` turns the ids of a word into what the caller wants of it.
+    """Encodes whole texts into token ids, as little-endian unsigned 32-bit integers.
 
     Texts with a special token or unusual white space go through the library
     in one piece, so results always equal the library's.
     """
 
-    def __init__(self, vocabulary: str, keeps_space: bool, keep: Callable[[list[int]], object]):
+    def __init__(self, vocabulary: str, keeps_space: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len)
-        self.special, self.separator = special, special[-1]
-        self.separator_id = self.tokenizer.token_to_id(self.separator)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.keeps_space = keeps_space
         self.split = SPACED_WORDS.findall if keeps_space else str.split
-        self.keep, self.words = keep, {}
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words together, with a special token between them."""
-        for start in range(0, len(words), 512):
-            run = words[start : start + 512]
-            ids = self.tokenizer.encode(self.separator.join(run), add_special_tokens=False).ids
-            ends = [-1, *np.flatnonzero(np.array(ids) == self.separator_id).tolist(), len(ids)]
-            for word, a, b in zip(run, ends, ends[1:], strict=False):
-                self.words[word] = self.keep(ids[a + 1 : b])
-
-    def encode(self, texts: list[str]) -> list[list[object]]:
-        """For each text, what was kept of its words, in order."""
+        # The line feed keeps the mark apart from punctuation before it; where white space counts it is a token.
+        self.between = "\n" + MARK + ("" if keeps_space else " ")
+        self.mark = np.frombuffer(self._whole(self.between), "<u4")
+        self.words: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words, many at a time; those that could merge with the mark go alone."""
+        alone = lambda w: len(w) > MAX_WORD or (self.keeps_space and (w[0] not in " \t\n\r\f\v" or w.isspace()))
+        single = {w for w in words if alone(w)}
+        self.words.update((w, self._whole(w)) for w in single)
+        rest = list(words - single)
+        runs = [rest[i : i + 512] for i in range(0, len(rest), 512)]
+        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast([self.between.join([*run, ""]) for run in runs], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark[-1])
+            data, starts = ids.tobytes(), [0, *(4 * (ends + 1)).tolist()]
+            self.words.update(zip(run, (data[a:b] for a, b in zip(starts, (4 * (ends + 1 - len(self.mark))).tolist()))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
         plain = [not UNUSUAL_SPACE.search(text) and not any(s in text for s in self.special) for text in texts]
         parts = [self.split(text) if p else [] for text, p in zip(texts, plain)]
         if len(self.words) > MAX_WORDS:
             self.words = {}
         new = set().union(*parts).difference(self.words)
-        self._learn([w for w in new if len(w) <= MAX_WORD])
-        known = self.words
-        whole = lambda text: self.keep(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return [
-            [known[w] if w in known else whole(w) for w in words] if p and any(len(w) > MAX_WORD for w in words) else list(map(known.__getitem__, words)) if p else [whole(text)]
-            for text, words, p in zip(texts, parts, plain)
-        ]
+        self._learn(new)
+        ids = [b"".join(map(self.words.__getitem__, words)) if p else self._whole(text) for text, words, p in zip(texts, parts, plain)]
+        for word in new:
+            if len(word) > MAX_WORD:
+                del self.words[word]
+        return ids
+
+
+def worker_encoder(vocabulary: str, keeps_space: bool) -> WordEncoder:
+    """The encoder of this worker process, with the words that its earlier tasks have met.
+
+    Code of this package is sent anew with each task, so the encoder is kept on
+    the tokenizer library's module, which stays loaded.
+    """
+    import tokenizers
+
+    kept = tokenizers.__dict__.setdefault("_word_encoders", {})
+    key = (hash(vocabulary), keeps_space)
+    if key not in kept:
+        kept[key] = WordEncoder(vocabulary, keeps_space)
+    return kept[key]

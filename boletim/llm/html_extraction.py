@@ -20,24 +20,29 @@ from boletim.llm.hashing import hashes_by_text, text_slices
 from boletim.llm.page_blocks import Block, PageMaker, page_blocks
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 192, 64, 24
-INPUTS = PATH_SIZE + WORD_SIZE + 6
+INPUTS = PATH_SIZE + WORD_SIZE + 5
 TRAINING_PAGES = 1000
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     """One row per block: hashed names on its path, the mix of its hashed words, and proportions."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
-    slots: dict[str, int] = {}
-    for row, (block, hashes) in enumerate(zip(blocks, hashes_by_text([b.text.lower() for b in blocks]))):
-        for name in block.path:
-            if name not in slots:
-                slots[name] = zlib.crc32(name.encode()) % PATH_SIZE
-            out[row, slots[name]] = 1
-        if len(hashes):
-            out[row, PATH_SIZE : PATH_SIZE + WORD_SIZE] = np.bincount((hashes % np.uint64(WORD_SIZE)).astype(np.int64), minlength=WORD_SIZE) / np.sqrt(len(hashes))
-        size = len(block.text)
-        stops = block.text.count(".") + block.text.count(",")
-        out[row, PATH_SIZE + WORD_SIZE :] = (np.log1p(size) / 5, block.linked, min(1, 10 * stops / size), size < 25, size > 200, "." in block.path)
+    if not blocks:
+        return out
+    slots: dict[tuple[str, ...], list[int]] = {}
+    for row, block in enumerate(blocks):
+        if block.path not in slots:
+            slots[block.path] = sorted({zlib.crc32(name.encode()) % PATH_SIZE for name in block.path})
+        out[row, slots[block.path]] = 1
+    hashes = hashes_by_text([b.text.lower() for b in blocks])
+    counts = np.array([len(h) for h in hashes])
+    cells = np.repeat(np.arange(len(blocks)) * WORD_SIZE, counts) + (np.concatenate(hashes) % np.uint64(WORD_SIZE)).astype(np.int64)
+    words = np.bincount(cells, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE)
+    out[:, PATH_SIZE : PATH_SIZE + WORD_SIZE] = words / np.sqrt(np.maximum(counts, 1))[:, None]
+    size = np.array([len(b.text) for b in blocks])
+    stops = np.array([b.text.count(".") + b.text.count(",") for b in blocks])
+    linked = np.array([b.linked for b in blocks])
+    out[:, PATH_SIZE + WORD_SIZE :] = np.stack((np.log1p(size) / 5, linked, np.minimum(1, 10 * stops / size), size < 25, size > 200), axis=1)
     return out
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boletim.llm.encoding import WordEncoder, read_vocabulary
+from boletim.llm.encoding import read_vocabulary, worker_encoder
 from boletim.llm.hashing import text_slices
 from boletim.llm.numbering import running_total
 from boletim.llm.storage import Intermediates
@@ -50,12 +50,12 @@ def packed_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False,
     last = np.array([end], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value, keeps_space=False, keep=lambda ids: np.array(ids, "<u4").tobytes())
+        encoder = worker_encoder(vocabulary.value, keeps_space=False)
         for batch in text_slices(batches):
             rows = []
             ids = batch.column("doc_id").to_pylist()
-            for doc, parts in zip(ids, encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
-                tokens = memoryview(b"".join(parts) + last)
+            for doc, encoded in zip(ids, encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
+                tokens = memoryview(encoded + last)
                 total = len(tokens) // 4
                 for start, length in binary_pieces(total, longest):
                     piece = tokens[4 * start : 4 * (start + length)]

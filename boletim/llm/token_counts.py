@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from boletim.llm.encoding import WordEncoder, read_vocabulary
+from boletim.llm.encoding import read_vocabulary, worker_encoder
 from boletim.llm.hashing import text_slices
 from boletim.llm.storage import Intermediates
 
@@ -53,9 +53,9 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, limit: int =
     version, vocabulary = tokenizer_digest(text), spark.sparkContext.broadcast(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary.value, keeps_space=True, keep=len)
+        encoder = worker_encoder(vocabulary.value, keeps_space=True)
         for batch in text_slices(batches):
-            counts = [sum(parts) for parts in encoder.encode(batch.column("text").to_pylist())]
+            counts = [len(ids) // 4 for ids in encoder.encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     store = Intermediates(spark, "token-counts")
