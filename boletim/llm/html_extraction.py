@@ -134,7 +134,7 @@ class BlockLabeller:
                 chosen = order[start : start + 32]
                 x, mask = self._padded([pages[i] for i in chosen])
                 # Some names and words are hidden, so that no single one decides.
-                x = x * (rng.random((1, len(chosen), INPUTS)) > 0.15)
+                x = x * (rng.random((1, len(chosen), INPUTS)) > 0.05)
                 x = x.astype(np.float32)
                 truth = np.zeros(mask.shape, np.float32)
                 for column, i in enumerate(chosen):
@@ -153,7 +153,7 @@ class BlockLabeller:
                     self.weights[name] = (self.weights[name] - pace * first[name] / (np.sqrt(second[name]) + 1e-8)).astype(np.float32)
 
 
-def trained_labeller(pages: int = TRAINING_PAGES, epochs: int = 6, seed: int = 11) -> BlockLabeller:
+def trained_labeller(pages: int = TRAINING_PAGES, epochs: int = 8, seed: int = 11) -> BlockLabeller:
     """A labeller fitted on made-up pages, whose article is known; the same every time."""
     maker = PageMaker(seed)
     made = [maker.labelled() for _ in range(pages)]

@@ -127,6 +127,8 @@ class PageMaker:
         items = []
         for _ in range(self.rng.integers(1, 8)):
             text = self.rng.choice(phrases.split("|")) if self.chance(0.5) else self.sentence(1, 22 if kind in ("advert", "comments", "notice", "footer") else 8)
+            if kind == "footer" and self.chance(0.3):
+                text = f"© {self.rng.choice(self.words)}.{self.rng.choice(self.words)} · {self.sentence(2, 12)} {self.sentence(1, 12)}"
             items.append(f'<a href="/">\x01{text}</a>' if self.chance(0.9 if kind in ("menu", "sidebar", "share") else 0.2) else "\x01" + text)
         one = self.chance(0.35)
         if kind == "menu" or (kind in ("sidebar", "footer") and self.chance(0.5)):
