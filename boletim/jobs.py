@@ -91,6 +91,16 @@ def pass_rates_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.pass_rates_by_school(outcomes_from(spark, data_dir), staged(spark, data_dir, "frequencia"))
 
 
+def pass_rates_by_school_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return out.pass_rates_by_school_neighbourhood(
+        outcomes_from(spark, data_dir), staged(spark, data_dir, "frequencia"), staged(spark, data_dir, "escola")
+    )
+
+
+def outcomes_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return out.outcomes_by_term(staged(spark, data_dir, "avaliacao"), outcomes_from(spark, data_dir))
+
+
 def pass_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.pass_rates_rollup(outcomes_from(spark, data_dir))
 

@@ -87,6 +87,26 @@ def pass_rates_by_school(outcomes: DataFrame, attendance: DataFrame) -> DataFram
     return pass_rates(outcomes.join(links, list(KEYS), "inner"), ["id_escola"])
 
 
+def pass_rates_by_school_neighbourhood(outcomes: DataFrame, attendance: DataFrame, schools: DataFrame) -> DataFrame:
+    """Pass and fail shares per neighbourhood of the schools that students attend.
+
+    An outcome counts once in each neighbourhood that its student and class
+    attend a school in; the student's own neighbourhood plays no part.
+    """
+    attended = require_values(attendance, [*KEYS, "id_escola"]).select(*KEYS, "id_escola").distinct()
+    places = require_values(schools, ["id_escola", "bairro"]).select("id_escola", "bairro").distinct()
+    links = attended.join(places, "id_escola").select(*KEYS, "bairro").distinct()
+    return pass_rates(outcomes.drop("bairro").join(links, list(KEYS)), ["bairro"])
+
+
+def outcomes_by_term(assessments: DataFrame, outcomes: DataFrame, subjects: Sequence[str] = CORE_SUBJECTS, cutoff: float = 5.0) -> DataFrame:
+    """Pass or fail per subject for each student, class and term, for the pairs that have an outcome."""
+    keys = [*KEYS, "bimestre"]
+    grades = require_values(assessments, [*KEYS, *subjects]).select(*keys, *subjects).distinct()
+    means = grades.join(outcomes.select(*KEYS), list(KEYS), "left_semi").groupBy(*keys).agg(*[F.avg(s).alias(s) for s in subjects])
+    return means.select(*keys, *[classify_threshold(round_decimal(F.col(s), 1), cutoff, PASS, FAIL).alias(result_column(s)) for s in subjects])
+
+
 def pass_rates_rollup(outcomes: DataFrame) -> DataFrame:
     """Pass and fail shares by age band and neighbourhood, with band subtotals and a total.
 
