@@ -289,6 +289,20 @@ def pass_rates_by_attendance_quartile(spark: SparkSession, data_dir: str) -> Dat
     return att.pass_rates_by_attendance_quartile(outcomes_from(spark, data_dir), summary)
 
 
+def attendance_trend_by_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_trend_by_student(staged(spark, data_dir, "frequencia"))
+
+
+def attendance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_gaps(staged(spark, data_dir, "frequencia"))
+
+
+def repair_attendance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the classes of attendance and replace the result in namespace intermediate."""
+    repaired = att.repair_attendance_classes(staged(spark, data_dir, "frequencia"), staged(spark, data_dir, "turma"))
+    return Warehouse(spark).replace_table(repaired, "intermediate", "int_frequencia_corrigida")
+
+
 def approx_attendance_median_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.approx_attendance_median_by_subject(staged(spark, data_dir, "frequencia"))
 

@@ -81,10 +81,9 @@ def write_extract(spark: SparkSession, folder: str) -> str:
     """Write the fixture as one Parquet file per table, like a raw extract."""
     import os
 
-    import pyarrow as pa
     import pyarrow.parquet as pq
 
     os.makedirs(folder, exist_ok=True)
     for t, df in raw_frames(spark).items():
-        pq.write_table(pa.Table.from_pandas(df.toPandas(), preserve_index=False), f"{folder}/{t}.parquet")
+        pq.write_table(df.toArrow(), f"{folder}/{t}.parquet")
     return folder
