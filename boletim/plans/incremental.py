@@ -47,14 +47,18 @@ def load_attendance_increment(spark: SparkSession, raw_increment: DataFrame, inc
     )
     held = _read_or_none(spark, table_path, new.schema)
     if held is not None:
-        touched = new.select("mes").distinct()
-        kept = held.join(touched, held["mes"].eqNullSafe(touched["mes"]), "left_semi").where(
-            F.col(INCREMENT) != F.lit(increment_id)
-        )
-        new = new.unionByName(kept)
+        new = cut_lineage(new)
+        # The calendar bounds this list; as literals the months prune the folders that are read.
+        months = [row.mes for row in new.select("mes").distinct().collect()]
+        touched = F.col("mes").isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | F.col("mes").isNull()
+        new = new.unionByName(held.where(touched & (F.col(INCREMENT) != F.lit(increment_id))))
     rebuilt = cut_lineage(new)
     (
-        rebuilt.write.mode("overwrite")
+        # Rows of a month come together, in as many files as their size asks for.
+        rebuilt.hint("rebalance", "mes")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("mes")
         .parquet(table_path)
