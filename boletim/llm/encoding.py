@@ -2,13 +2,17 @@
 
 Tokenizers of the `tokenizers` library split a text at white space before they
 merge anything, so the ids of a text are those of its words, one after the
-other.  Workers keep the ids of words they have seen.
+other.  Workers keep the ids of words they have seen.  Words of Latin script go
+through tiktoken where the vocabulary can be written as its ranks, which merges
+the same pairs several times as fast.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 
 import numpy as np
 
@@ -20,6 +24,10 @@ UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u2
 MAX_WORDS, MAX_WORD = 1_000_000, 200
 #: A control character that no word holds stands between words that are encoded together.
 MARK = "\x1f"
+#: Words whose lower case, composition and kind of letters are the same in every library.
+LATIN_WORD = re.compile("[\x21-\x7e\xa1-\u017f\u2010-\u2027]+")
+#: What ends a word in vocabularies that tell word ends from other places.
+WORD_END = "</w>"
 
 
 def read_vocabulary(path: str) -> str:
@@ -28,6 +36,49 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The printable characters by which byte-level vocabularies write the 256 bytes."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+class RankedWords:
+    """Encodes many words at once with tiktoken, from a vocabulary with word ends.
+
+    A word's end becomes a byte of its own, ``MARK``, behind each piece of the
+    word.  Tokens are then plain byte strings, and their ids their ranks.
+    """
+
+    def __init__(self, spec: dict):
+        import regex
+        import tiktoken
+
+        alphabet, end = byte_alphabet(), MARK.encode()
+        special = {token["content"] for token in spec["added_tokens"]}
+        spell = lambda token: bytes(alphabet[c] for c in token.removesuffix(WORD_END)) + end * token.endswith(WORD_END)
+        ranks = {spell(token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{MARK}]+{MARK}", mergeable_ranks=ranks, special_tokens={})
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.between = "\x01"  # outside LATIN_WORD, and one token
+        self.mark = ranks[self.between.encode() + end]
+
+    @staticmethod
+    def suits(spec: dict) -> bool:
+        """Whether a tokenizer file is of the kind that can be written as ranks."""
+        normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        split = [p["type"] for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        return spec["model"].get("end_of_word_suffix") == WORD_END and normal == ["NFC", "Replace", "Lowercase"] and split == ["Split", "ByteLevel"]
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word."""
+        plain = unicodedata.normalize("NFC", f" {self.between} ".join([*words, ""])).lower()
+        ids = self.encoding.encode_to_numpy(MARK.join([*self.pieces(plain), ""]), disallowed_special=()).astype("<u4")
+        ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]
+
+
 class WordEncoder:
     """Encodes whole texts into token ids, as little-endian unsigned 32-bit integers.
 
@@ -47,12 +98,18 @@ class WordEncoder:
         self.between = "\n" + MARK + ("" if keeps_space else " ")
         self.mark = np.frombuffer(self._whole(self.between), "<u4")
         self.words: dict[str, bytes] = {}
+        spec = json.loads(vocabulary)
+        self.ranked = RankedWords(spec) if RankedWords.suits(spec) else None
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, many at a time; those that could merge with the mark go alone."""
+        if self.ranked:
+            latin = [w for w in words if LATIN_WORD.fullmatch(w)]
+            self.words.update(zip(latin, self.ranked.encode(latin)))
+            words = words.difference(latin)
         alone = lambda w: len(w) > MAX_WORD or (self.keeps_space and (w[0] not in " \t\n\r\f\v" or w.isspace()))
         single = {w for w in words if alone(w)}
         self.words.update((w, self._whole(w)) for w in single)
