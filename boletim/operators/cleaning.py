@@ -21,21 +21,11 @@ def drop_null_rows(df: DataFrame) -> DataFrame:
     return require_values(df, df.columns)
 
 
-def distinct_projection(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project, then remove duplicate rows (NULL equal to NULL)."""
-    return df.select(*cols).distinct()
-
-
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Remove whole-row duplicates, keeping one copy of each."""
     return df.distinct()
 
 
-def exclude_value(df: DataFrame, col: str, value) -> DataFrame:
-    """Remove one category; NULLs go too."""
-    return df.where(F.col(col) != F.lit(value))
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 

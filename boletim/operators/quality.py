@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_LEVEL = ("not_null", "accepted_range", "expression")
-REPORT_SCHEMA = "verificacao string, colunas string, violacoes bigint, estado string"
 
 
 @dataclass(frozen=True)
@@ -197,8 +196,3 @@ def check_report(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.orderBy("ordem").select("verificacao", "colunas", "violacoes", "estado")
-
-
-def check_flags(df: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
-    """``df`` with one boolean per named row-level check, true where the row passes."""
-    return df.select(*df.columns, *[c.passing_row().alias(name) for name, c in checks.items()])
