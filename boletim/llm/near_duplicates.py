@@ -5,10 +5,12 @@ shingles with the smallest random hashes and keeps them in text order; two
 texts share a sample only if those shingles agree *and* come in the same
 order, which makes the chance follow the edit similarity rather than the mere
 overlap of sets.  Each sample has three depths.  Texts that share one are
-compared with two lead texts, the first and the last by id, never all with
-all: the shallow depth brings distant copies together, the deeper ones split
-large groups into closer and closer ones, each with leads of its own.  A link
-counts only after alignment.
+first compared with two lead texts, drawn anew for each bucket: the shallow
+depth brings distant copies together, the deeper ones split large groups into
+closer and closer ones, each with leads of its own.  Texts of a bucket that are
+then in different classes meet further leads, until every two texts that share
+a sample are in one class or have been compared.  A link counts only after
+alignment.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SAMPLES = 20
 DEPTHS = (4, 6, 8)
 #: Hashes computed at a time, which bounds the memory that a long text takes.
 MATRIX = 1 << 20
+#: Parts of the range of hashes in which the shingles of a text are counted.
+OUTLINE_BITS = 6
+#: Leads per bucket in the first further turn, and how many times more each turn takes.
+MORE_LEADS = 16
 
 
 def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, depths: tuple[int, ...] = DEPTHS) -> np.ndarray:
@@ -88,11 +94,13 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILAR
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        keys = []
+        keys, outlines = [], []
         for text in batch.column("text").to_pylist():
             shingles = shingle_hashes(word_hashes((text or "").lower()), SHINGLE_WORDS)
             keys.append(list(ordered_samples(shingles).view(np.int64)) if len(shingles) else [])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.list_(pa.list_(pa.int64())))], ["id", "keys"])
+            outlines.append(np.bincount((shingles >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), minlength=1 << OUTLINE_BITS))
+        columns = [batch.column("id"), pa.array(keys, pa.list_(pa.list_(pa.int64()))), pa.array(outlines, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "keys", "outline"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,6 +120,45 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_align, "a long, b long, similar boolean")
 
 
+def possible(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Leave out the pairs (a, b) whose outlines already rule out a link.
+
+    Two texts differ in at least as many shingles as their outlines do, and
+    linked ones in at most ``(1 - s) / (1 + s)`` of the shingles of both.
+    """
+    side = lambda name: outlines.select(F.col("id").alias(name), F.col("outline").alias(f"outline_{name}"))
+    total = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda x, y: x + y)
+    apart = total(F.zip_with("outline_a", "outline_b", lambda x, y: F.abs(x - y)))
+    most = (total(F.col("outline_a")) + total(F.col("outline_b"))) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(apart <= most).select("a", "b").distinct()
+
+
+def _joined_classes(classes: DataFrame, buckets: DataFrame, outlines: DataFrame, texts: DataFrame, store: Intermediates) -> DataFrame:
+    """Compare texts that share a bucket but no class, and join the classes that turn out to be linked.
+
+    ``buckets`` has id, key and place, a number below the size of the bucket.
+    Texts outside the class of a bucket's first text meet all texts of other
+    classes there, few places at first: most join a class early and need no
+    more.
+    """
+    start, end = 0, MORE_LEADS
+    while True:
+        named = store.write(buckets.join(classes, F.col("id") == F.col("node"), "left").select("id", "key", "place", F.coalesce("class", "id").alias("class")))
+        main = named.groupBy("key").agg(F.min(F.struct("place", "id", "class"))["class"].alias("main"), F.max("place").alias("last"))
+        apart = store.write(named.join(main, "key").where("class <> main").select("id", "key", "class", "last"))
+        last = apart.agg(F.max("last")).first()[0]
+        if last is None or last < start:
+            store.drop(named, apart)
+            return classes
+        leads = named.where(F.col("place").between(start, end - 1)).select("key", F.col("id").alias("lead"), F.col("class").alias("lead_class"))
+        pairs = apart.join(leads, "key").where("class <> lead_class").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
+        links = store.write(verified(store.write(possible(pairs, outlines)), texts).where("similar").select("a", "b"))
+        if not links.isEmpty():
+            classes = store.write(connected_components(links.unionByName(classes.select(F.col("node").alias("a"), F.col("class").alias("b"))), store))
+        store.drop(named, apart)
+        start, end = end, end * MORE_LEADS
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """Class of every document: doc_id, class_id (smallest doc_id of its class), class_size, exact_copy.
 
@@ -132,26 +179,30 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     distinct = first.where("doc_id = first AND digest IS NOT NULL").select(F.col("doc_id").alias("id"), "digest")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    sketched = texts.join(distinct, "id", "left_semi").mapInArrow(_sketch, "id long, keys array<array<long>>")
+    sketched = store.write(texts.join(distinct, "id", "left_semi").mapInArrow(_sketch, "id long, keys array<array<long>>, outline array<long>"))
     samples = store.write(sketched.select("id", F.explode("keys").alias("keys")).distinct())
     # A text that shares a deep sample shares the shallow one too, so only shared shallow ones are looked into.
     shared = store.write(samples.groupBy(F.col("keys")[0].alias("shallow")).agg(F.count("*").alias("n")).where("n > 1"))
-    met = store.write(samples.join(shared, F.col("keys")[0] == F.col("shallow")).select("id", F.explode("keys").alias("key")))
-    leads = store.write(met.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
-    led = met.join(leads, "key")
-    with_first = led.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    with_last = led.where("id > first AND id < last").select(F.col("id").alias("a"), F.col("last").alias("b"))
-    pairs = store.write(with_first.unionByName(with_last).distinct())
-    store.drop(samples, shared, met, leads)
+    met = store.write(samples.join(shared, F.col("keys")[0] == F.col("shallow")).select("id", "keys", "n"))
+    store.drop(samples, shared)
+    by_depth = met.select("id", F.explode("keys").alias("key"))
+    drawn = F.struct(F.xxhash64("key", "id"), "id")
+    leads = store.write(by_depth.groupBy("key").agg(F.min(drawn)["id"].alias("first"), F.max(drawn)["id"].alias("last")).where("first <> last"))
+    led = by_depth.join(leads, "key").select("id", F.explode(F.array("first", "last")).alias("lead")).where("id <> lead")
+    pairs = store.write(led.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
     links = store.write(verified(pairs, texts).where("similar").select("a", "b"))
     classes = store.write(connected_components(links, store))
+    # With up to three texts in a bucket, every pair holds a lead.
+    key = F.col("keys")[0]
+    buckets = store.write(met.where("n > 3").select("id", key.alias("key"), F.pmod(F.xxhash64(key, "id"), "n").alias("place")))
+    classes = _joined_classes(classes, buckets, sketched.select("id", "outline"), texts, store)
     labelled = store.write(
         first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
             "doc_id", F.coalesce("class", "first").alias("class_id"), (F.col("doc_id") != F.col("first")).alias("exact_copy")
         )
     )
     sizes = store.write(labelled.groupBy("class_id").agg(F.count("*").alias("class_size")))
-    store.drop(pairs, links, first, classes)
+    store.drop(sketched, met, leads, buckets, pairs, links, first, classes)
     return labelled.join(sizes, "class_id").select("doc_id", "class_id", "class_size", "exact_copy")
 
 

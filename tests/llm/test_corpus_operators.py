@@ -45,6 +45,22 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicate_classes(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_meet_in_a_large_group_of_distant_copies(spark):
+    draw = random.Random(3)
+    base = made_text(draw, 200)
+
+    def edited(times):
+        return [draw.choice("xyz") * 6 if i in places else w for places in [draw.sample(range(200), times)] for i, w in enumerate(base)]
+
+    # The close copies lie between distant ones, which come first and last in every bucket.
+    texts = [edited(2) if i in (190, 200, 210) else edited(9) for i in range(400)]
+    shingles = [shingle_hashes(word_hashes(" ".join(t)), 5) for t in texts]
+    linked = [(a, b) for a in range(400) for b in range(a) if aligned_similarity(shingles[a], shingles[b]) >= 0.8]
+    assert {(200, 190), (210, 190), (210, 200)} <= set(linked)
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [pair for pair in linked if found[pair[0]] != found[pair[1]]] == []
+
+
 def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(0, 0.2, (300, 12)).round(1)  # coarse values give many ties
