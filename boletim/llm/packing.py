@@ -23,6 +23,8 @@ from boletim.llm.storage import Intermediates
 
 MAX_LENGTH = 4096
 END_OF_DOCUMENT = 2
+#: Rows of a file that are numbered in one task, where sequences follow the order of a table.
+ROWS = 1 << 14
 
 
 def binary_pieces(length: int, longest: int = MAX_LENGTH) -> list[tuple[int, int]]:
@@ -36,7 +38,7 @@ def binary_pieces(length: int, longest: int = MAX_LENGTH) -> list[tuple[int, int
     return pieces
 
 
-def packed_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False, longest: int = MAX_LENGTH, end: int = END_OF_DOCUMENT) -> DataFrame:
+def packed_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False, longest: int = MAX_LENGTH, end: int = END_OF_DOCUMENT, in_order: bool = False) -> DataFrame:
     """Pack all documents: one row per piece, with its sequence.
 
     Columns: doc_id, start, length, ids_crc32 (of the ids as little-endian
@@ -44,7 +46,9 @@ def packed_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False,
     starts its sequence), and ids if ``with_ids``.  ``tokenizer`` is the path
     of a `tokenizers` file, ``longest`` a power of two.  ``end`` closes each
     document; a NULL or empty text is that id alone.  A doc_id that is
-    repeated gives the pieces of each of its rows.
+    repeated gives the pieces of each of its rows.  Sequences of equal length
+    are in random but repeatable order; with ``in_order`` they follow the rows
+    of ``documents``, which must then be a table read from its files.
     """
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
     last = np.array([end], "<u4").tobytes()
@@ -53,24 +57,29 @@ def packed_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False,
         encoder = worker_encoder(vocabulary.value, keeps_space=False)
         for batch in text_slices(batches):
             rows = []
-            ids = batch.column("doc_id").to_pylist()
-            for doc, encoded in zip(ids, encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
+            ids = zip(*(batch.column(name).to_pylist() for name in ["doc_id", *place]))
+            for (doc, *at), encoded in zip(ids, encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
                 tokens = memoryview(encoded + last)
                 total = len(tokens) // 4
                 for start, length in binary_pieces(total, longest):
                     piece = tokens[4 * start : 4 * (start + length)]
-                    rows.append((doc, start, length, zlib.crc32(piece), total, np.frombuffer(piece, "<u4") if with_ids else None))
+                    rows.append((doc, start, length, zlib.crc32(piece), total, *at, *([np.frombuffer(piece, "<u4")] if with_ids else [])))
             columns = list(zip(*rows))
-            arrays = [pa.array(c, pa.int64()) for c in columns[:5]] + ([pa.array(columns[5], pa.list_(pa.int64()))] if with_ids else [])
-            yield pa.RecordBatch.from_arrays(arrays, names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, types.get(name, pa.int64())) for name, c in zip(written, columns)], written)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
-    schema = ", ".join(f"{name} {'array<long>' if name == 'ids' else 'long'}" for name in names)
+    place = ["file", "row"] if in_order else []
+    written = [*names[:5], *place, *names[5:]]
+    types = {"ids": pa.list_(pa.int64()), "file": pa.string()}
+    schema = ", ".join(f"{name} { {'ids': 'array<long>', 'file': 'string'}.get(name, 'long')}" for name in written)
+    at_row = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")] if in_order else []
     store = Intermediates(documents.sparkSession, "packing")
-    pieces = store.write(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema).withColumn("one", F.lit(1)))
+    pieces = store.write(documents.select(F.col("doc_id").cast("long"), "text", *at_row).mapInArrow(pack, schema).withColumn("one", F.lit(1)))
     # Sequences are numbered by length, the longest first; numbers of shorter ones follow on.
     lengths = pieces.groupBy("length").agg(F.count("*").alias("n"))
     ahead = F.expr("sum(n) OVER (ORDER BY length DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")  # one row per power of two
     first = lengths.select("length", F.coalesce(ahead, F.lit(0)).alias("first"))
-    numbered = running_total(pieces, "length", "doc_id", "one", ["doc_id", "start", "ids_crc32"], store)
+    # Numbers in file names have leading zeros up to a fixed width, so longer names come later.
+    part = F.struct(F.length("file"), "file", F.floor(F.col("row") / ROWS)) if in_order else None
+    numbered = running_total(pieces, "length", "doc_id", "one", [*["row"] * in_order, "doc_id", "start", "ids_crc32"], store, part=part)
     return numbered.join(F.broadcast(first), "length").select(*names[:5], (F.col("first") + F.col("before")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), *names[5:])

@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into training sequences, token ids included."""
-    return packed_pieces(docs, tokenizer_file(WORD_TOKENIZER), with_ids=True)
+    """Cut the documents into training sequences, token ids included; those of equal length keep the order of the mixture."""
+    return packed_pieces(docs, tokenizer_file(WORD_TOKENIZER), with_ids=True, in_order=True)
 
 
 STAGES = [

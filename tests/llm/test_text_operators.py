@@ -14,8 +14,10 @@ from boletim.llm.language_id import from_documents, from_pages, identify_languag
 from boletim.llm.packing import binary_pieces, packed_pieces
 from boletim.llm.quality_rules import apply_quality_rules, binomial_tail
 from boletim.llm.secret_scan import mask_secrets, scan_secrets
+from boletim.llm.source_mixing import mixed_order
 from boletim.llm.token_counts import count_tokens
 from boletim.llm.toxicity import held_out, score_toxicity
+from corpus_pipeline import mix_sources, pack_sequences
 
 ODD_TEXTS = [
     None, "", " \t\n", "word", "a b a b a b a b", "line\nline\n\nline\r\nother", "#$% <|endoftext|> x y  z　end ", "é" * 300,
@@ -94,6 +96,14 @@ def test_pieces_hold_every_token_once(odd):
         assert all(r.length & (r.length - 1) == 0 and r.length <= 4096 and r.offset == 0 for r in pieces)
 
 
+def test_sequences_follow_the_mixture_of_sources(spark, scratch):
+    rows = [(i, f"{i} " + "some words " * 3000, "large" if i % 4 else "small") for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix_sources(spark, documents, "").write.parquet(f"{scratch}/mixture")
+    pieces = pack_sequences(spark, spark.read.parquet(f"{scratch}/mixture"), "").where("start = 0").orderBy("sequence_id").collect()
+    assert [r.doc_id for r in pieces] == [r.doc_id for r in mixed_order(documents).orderBy("slot", "position", "doc_id").collect()]
+
+
 def test_binary_pieces():
     assert binary_pieces(4096 + 5) == [(0, 4096), (4096, 4), (4100, 1)]
     assert binary_pieces(1) == [(0, 1)]
