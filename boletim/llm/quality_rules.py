@@ -4,7 +4,7 @@ Each document gets a handful of plain measures (symbols per word, repeated
 lines, ...).  A rule rejects documents above a cutoff of one measure.  Which
 cutoff is safe is decided per stratum on labelled documents: a cutoff is used
 only if an exact binomial test shows that it rejects at most the allowed share
-of good documents, at a confidence corrected for all the cutoffs tried.
+of good documents, at a confidence that holds for all strata at once.
 
 Everything here is a DataFrame expression: no Python runs on the executors.
 """
@@ -150,24 +150,33 @@ def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.05, er
 
     ``labelled`` holds the measures of good documents.  With probability
     ``1 - error`` no stratum loses more than ``max_false_rejection`` of its
-    good documents to all rules together: each rule may take an equal part of
-    that share, and the error is divided by the number of tests (Bonferroni).
+    good documents to all rules together.  Cutoffs are tested in two ways, each
+    with half of the error: all rules together, level by level, which needs few
+    labels; and each rule alone against an equal part of the share, which
+    spares the others where one rule would reject good documents.  Tests go from the
+    mildest cutoff to the strictest and stop at the first failure, so that a
+    sequence needs no correction for its length.  The stricter outcome counts.
     """
-    rule_share = max_false_rejection / len(CUTOFFS)
-    per_stratum = sum(map(len, CUTOFFS.values()))
     rates = _rates()
+    levels = range(max(map(len, CUTOFFS.values())))
     over = [F.count_if(rates[name] > cut).alias(f"{name}:{i}") for name, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]
-    counts = labelled.groupBy("stratum").agg(F.count("*").alias("good"), *over)
+    any_over = [F.count_if(reduce(Column.__or__, [rates[name] > cuts[min(i, len(cuts) - 1)] for name, cuts in CUTOFFS.items()])).alias(f"all:{i}") for i in levels]
+    counts = labelled.groupBy("stratum").agg(F.count("*").alias("good"), *over, *any_over)
     strata = counts.agg(F.count("*").alias("strata"))
     tested = counts.crossJoin(F.broadcast(strata))  # one row: the number of strata
-    limit = F.lit(error) / (F.col("strata") * per_stratum)
 
-    def strictest(name: str) -> Column:
-        safe = lambda i: binomial_tail(F.col("good"), F.col(f"`{name}:{i}`"), rule_share) <= limit
-        cuts = CUTOFFS[name]
-        return F.coalesce(*[F.when(safe(i), F.lit(cuts[i])) for i in reversed(range(len(cuts)))]).alias(name)
-
-    return tested.select("stratum", *[strictest(name) for name in CUTOFFS])
+    def passed(name: str, tests: int, share: float, sequences: int) -> Column:
+        """Number of tests passed before the first failure."""
+        limit = F.lit(error / 2 / sequences) / F.col("strata")
+        failed = [binomial_tail(F.col("good"), F.col(f"`{name}:{i}`"), share) > limit for i in range(tests)]
+        return F.coalesce(*[F.when(f, i) for i, f in enumerate(failed)], F.lit(tests))
+
+    alone = [passed(name, len(cuts), max_false_rejection / len(CUTOFFS), len(CUTOFFS)).alias(name) for name, cuts in CUTOFFS.items()]
+    reached = tested.select("stratum", passed("all", len(levels), max_false_rejection, 1).alias("together"), *alone)
+    together = {name: F.least("together", F.lit(len(cuts))) for name, cuts in CUTOFFS.items()}
+    stricter = reduce(Column.__add__, together.values()) >= reduce(Column.__add__, map(F.col, CUTOFFS))
+    cutoff = lambda name: F.get(F.array(*map(F.lit, CUTOFFS[name])), F.when(F.col("stricter"), together[name]).otherwise(F.col(name)) - 1)
+    return reached.withColumn("stricter", stricter).select("stratum", *[cutoff(name).alias(name) for name in CUTOFFS])
 
 
 def apply_quality_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.05, error: float = 0.05) -> DataFrame:

@@ -74,6 +74,18 @@ def test_quality_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert dict(map(tuple, kept)) == {True: 0.0, False: 1.0}
 
 
+@pytest.mark.parametrize("strata, good, loud", [(4, 150, 0), (1, 1500, 150)])
+def test_quality_cutoffs_need_few_labels_and_outlast_a_rule_that_fails(spark, strata, good, loud):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("abcdefghij", k=5))
+    # Made-up texts: junk has a symbol at every third word; loud texts are good but full of exclamation marks.
+    marked = lambda i: "%" if i >= good else "!" if i < loud else ""
+    rows = [(s * 10_000 + i, " ".join(word() + (marked(i) if j % 3 == 0 else "") for j in range(60)), str(s), int(i < good)) for s in range(strata) for i in range(good + 20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = {r.doc_id for r in apply_quality_rules(documents.drop("quality"), documents.select("doc_id", "quality")).where("kept").collect()}
+    assert kept == {r[0] for r in rows if r[3]}
+
+
 def test_token_counts_equal_the_library_and_fill_the_cache_once(spark, odd, scratch):
     path, cache = tokenizer("byte_bpe_50k.json"), f"{scratch}/token-cache"
     library = Tokenizer.from_file(path)
