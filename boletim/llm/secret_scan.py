@@ -3,7 +3,8 @@
 A vocabulary learned from written text needs few tokens for words and names
 and many for random characters.  A long run of letters and digits with few
 characters per token is therefore taken for a key, unless it has the form of a
-digest or an identifier.
+digest, a UUID or a number.  Parts of a run are judged as well, so that readable
+text in front does not hide a key.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ MIN_CHARS_PER_TOKEN = 2.2
 #: Hexadecimal digits of the usual digests (MD5, SHA-1, SHA-2).
 DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-#: UUIDs, numbers, and words joined by dashes, underscores or slashes with at most a short number behind.
-IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/=+-]+|[A-Za-z_/=+-]+[0-9]{0,4}")
+#: UUIDs and numbers.
+IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/=+-]+")
+#: Parts of a run that are judged if the run itself is readable, then parts of those.
+PARTS = (re.compile(r"[^/=]{20,}"), re.compile(r"[A-Za-z0-9]{20,}"))
 #: The split pattern that belongs to byte-level vocabularies of this kind.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Maps bytes to 1 if they can be part of a run, to find the few texts that need the slower search.
@@ -50,6 +53,16 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
+def _random_spans(run: str, start: int, known: list[tuple[int, int, str]], count_tokens: Callable[[str], int], parts: tuple[re.Pattern, ...] = PARTS) -> list[tuple[int, int, str]]:
+    """Spans of the run at ``start``, or else of its parts, that have few characters per token and overlap no known one."""
+    if IDENTIFIER.fullmatch(run) or (HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS):
+        return []
+    end = start + len(run)
+    if not any(a < end and start < b for a, b, _ in known) and len(run) < MIN_CHARS_PER_TOKEN * count_tokens(run):
+        return [(start, end, "random")]
+    return [span for m in (parts[0].finditer(run) if parts else ()) for span in _random_spans(m[0], start + m.start(), known, count_tokens, parts[1:])]
+
+
 def find_secrets(text: str, count_tokens: Callable[[str], int]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets, by start, then kind in the order of ``KINDS``.
 
@@ -66,11 +79,7 @@ def find_secrets(text: str, count_tokens: Callable[[str], int]) -> list[tuple[in
     if b"1" * 20 in data.translate(RUN_BYTES):
         known = list(found)
         for m in RANDOM_RUN.finditer(text):
-            run = m[0]
-            if IDENTIFIER.fullmatch(run) or (HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS) or any(a < m.end() and m.start() < b for a, b, _ in known):
-                continue
-            if len(run) < MIN_CHARS_PER_TOKEN * count_tokens(run):
-                found.append((*m.span(), "random"))
+            found += _random_spans(m[0], m.start(), known, count_tokens)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from boletim.llm.language_id import from_documents, from_pages, identify_languages
 from boletim.llm.packing import binary_pieces, packed_pieces
 from boletim.llm.quality_rules import apply_quality_rules, binomial_tail
-from boletim.llm.secret_scan import mask_secrets, scan_secrets
+from boletim.llm.secret_scan import find_secrets, mask_secrets, scan_secrets, token_counter
 from boletim.llm.source_mixing import mixed_order
 from boletim.llm.token_counts import count_tokens
 from boletim.llm.toxicity import held_out, score_toxicity
@@ -137,6 +138,19 @@ def test_secrets_by_form_and_by_token_efficiency(spark):
     assert masked[0] == "use [secret] here" and masked[5] == texts[5] and masked[8] is None
 
 
+def test_random_keys_are_found_without_digits_and_behind_readable_text():
+    # Made-up keys, for this test only.
+    with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as file:
+        count = token_counter(file.read())
+    draw = random.Random(7)
+    for front, alphabet, size in [("", string.ascii_letters, 32), ("com/services/integration/webhooks/production/", string.ascii_letters + string.digits, 24)]:
+        for _ in range(200):
+            text = front + "".join(draw.choices(alphabet, k=size))
+            assert any(start <= len(front) and end == len(text) for start, end, _ in find_secrets(text, count)), text
+    for name in ("com/services/integration/webhooks/production", "MAX_CONCURRENT_CONNECTIONS"):
+        assert find_secrets(name, count) == []
+
+
 def test_toxicity_is_learned_from_words_and_holds_on_unseen_texts(spark, odd, no_labels):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefghij", k=4))
