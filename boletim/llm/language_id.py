@@ -22,8 +22,8 @@ from boletim.llm.storage import Intermediates
 
 TERM_BITS = 16
 BEGINNINGS = (2, 4)
-#: At most this many labelled texts are used to learn the words of the languages.
-TRAINING_TEXTS = 4000
+#: About this many labelled texts of each language are used to learn its words, or all if there are fewer.
+TRAINING_TEXTS = 1000
 MIN_TEXTS = 5
 #: Words of a text depend on each other, so each counts as a part of an independent one, and all together as so many at most.
 TERM_WEIGHT, MOST_TERMS = 0.2, 60.0
@@ -66,8 +66,9 @@ def learn_words(texts: DataFrame, limit: int = TRAINING_TEXTS) -> tuple[list[str
             terms = pa.array([_terms(t or "") for t in batch.column("text").to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), terms], ["lang", "terms"])
 
-    sample = texts.where("lang IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct()
-    rows = texts.where("lang IS NOT NULL").join(F.broadcast(sample), "doc_id").select("lang", "text").mapInArrow(read, "lang string, terms array<int>").toArrow()
+    labelled = texts.where("lang IS NOT NULL AND doc_id IS NOT NULL")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
+    rows = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), "n") < limit).select("lang", "text").mapInArrow(read, "lang string, terms array<int>").toArrow()
     counts: dict[str, np.ndarray] = {}
     seen: dict[str, int] = {}
     for lang, terms in zip(rows.column("lang").to_pylist(), rows.column("terms").combine_chunks().to_numpy(zero_copy_only=False) if rows.num_rows else []):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boletim.llm.language_id import from_documents, from_pages, identify_languages
+from boletim.llm.language_id import from_documents, from_pages, identify_languages, learn_words
 from boletim.llm.packing import binary_pieces, packed_pieces
 from boletim.llm.quality_rules import apply_quality_rules, binomial_tail
 from boletim.llm.secret_scan import find_secrets, mask_secrets, scan_secrets, token_counter
@@ -162,6 +162,11 @@ def test_toxicity_is_learned_from_words_and_holds_on_unseen_texts(spark, odd, no
     assert score_toxicity(odd, no_labels).where("score < 0.3 AND predicted = 0").count() == odd.count()
 
 
+def test_rare_languages_are_learned(spark):
+    texts = spark.range(20_000).selectExpr("id AS doc_id", "'some words' AS text", "if(id % 3000 = 0, 'fi', 'en') AS lang")
+    assert learn_words(texts)[0] == ["en", "fi"]
+
+
 def test_language_evidence_decides_where_words_do_not(spark, odd):
     english, german = "the cat and the dog are in the house", "der hund und die katze sind in dem haus"
     texts = spark.createDataFrame([(i, english if i % 2 else german, "en" if i % 2 else "de") for i in range(40)], "doc_id long, text string, lang string")
