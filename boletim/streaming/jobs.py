@@ -34,13 +34,18 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def read_arrivals(
     spark: SparkSession, path: str, schema: StructType, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Stream of raw rows from ``path``: a folder in which Parquet files arrive, or one file."""
+    """Stream of raw rows from ``path``: a folder in which Parquet files arrive, or one file.
+
+    The file source takes a plain path for a folder; as a pattern that only
+    this path matches, it may name a single file too.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> None:

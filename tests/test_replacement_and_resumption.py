@@ -12,6 +12,7 @@ from boletim import jobs
 from boletim.functions import lenient_int, round_decimal, safe_percent
 from boletim.operators.quality import orphan_flag
 from tests import fixtures as fx
+from tests.helpers import assert_same_rows, rows_of
 
 
 def split_into_parts(spark, folder: str, tables=("frequencia", "avaliacao")) -> str:
@@ -81,3 +82,24 @@ def test_orphans_of_a_dominant_parent(spark):
     parent = spark.createDataFrame([(1,), (1,), (None,), (3,)], "owner long")
     found = {r.row for r in orphan_flag(child, "owner", parent, "owner", "lost").where("lost").collect()}
     assert found == {i for i in range(60) if i % 3 == 0 and i != 3}
+
+
+def test_streams_read_single_files(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    staged = jobs.stage_frequencia(spark, folder)
+    assert_same_rows(rows_of(jobs.stream_stage_attendance(spark, folder)), rows_of(staged))
+    assert_same_rows(rows_of(jobs.stream_dedupe_attendance(spark, folder)), rows_of(staged.distinct()))
+    assert_same_rows(rows_of(jobs.stream_stage_assessments(spark, folder)), rows_of(jobs.stage_avaliacao(spark, folder)))
+    assert_same_rows(rows_of(jobs.stream_pass_rates_by_age_band(spark, folder)), rows_of(jobs.pass_rates_by_age_band(spark, folder)))
+    held = jobs.quarantine_attendance(spark, folder)
+    assert_same_rows(rows_of(jobs.stream_quarantine_attendance(spark, folder)), rows_of(held))
+
+
+def test_streams_take_up_parts_that_arrive_later(spark):
+    folder = split_into_parts(spark, fx.write_extract(spark, tempfile.mkdtemp(prefix="extract-")))
+    before = jobs.stream_stage_attendance(spark, folder).count()
+    jobs.stream_attendance_by_school_month(spark, folder)
+    spark.read.parquet(f"{folder}/frequencia.parquet").coalesce(1).limit(2).write.mode("append").parquet(f"{folder}/frequencia.parquet")
+    assert jobs.stream_stage_attendance(spark, folder).count() == before + 2
+    totals = jobs.stream_attendance_by_school_month(spark, folder).agg(F.sum("linhas")).first()[0]
+    assert totals == jobs.staged(spark, folder, "frequencia").where("id_escola IS NOT NULL AND data_inicio IS NOT NULL").count()
