@@ -23,8 +23,7 @@ from boletim.llm.packing import packed_pieces
 from boletim.llm.quality_rules import apply_quality_rules
 from boletim.llm.secret_scan import scan_secrets
 from boletim.llm.source_mixing import mixed_order
-from boletim.llm.storage import Intermediates
-from boletim.llm.token_alignment import align_tokens, link_counts, score_links
+from boletim.llm.token_alignment import align_tokens, score_links
 from boletim.llm.token_counts import count_tokens
 from boletim.llm.top_k_search import exact_top_k
 from boletim.llm.toxicity import score_toxicity
@@ -107,12 +106,9 @@ def document_infilling(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies align in every document, and how common their links are in all documents."""
-    store = Intermediates(spark, "token-alignment")
     groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     aligned = align_tokens(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
-    aligned = store.write(aligned.select("doc_id", "n_a", "n_b", "n_groups", groups, "links"))
-    counts = store.write(link_counts(aligned))
-    scored = score_links(aligned, counts)
+    scored = score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", groups, "links"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

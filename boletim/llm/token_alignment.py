@@ -10,25 +10,23 @@ piece are put together again from the overlaps on both sides.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boletim.llm.encoding import UNUSUAL_SPACE, byte_alphabet, read_vocabulary
+from boletim.llm.encoding import byte_alphabet, read_vocabulary
 from boletim.llm.hashing import text_slices
+from boletim.llm.storage import Intermediates
 
 #: Token ends that a piece of the merge path holds.
 PIECE = 1 << 16
-#: Words that a worker remembers, which bounds its memory, and the longest that it keeps.
-MAX_WORDS, MAX_WORD = 400_000, 100
 #: How byte-level BPE of this kind splits a text before it merges bytes.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Texts whose links are looked up at a time.
-ROWS = 512
 #: A pair of ids as one number: the first one counts this much.
 FIRST_ID = 1 << 32
 NO_BYTES = np.empty(0, np.int64)
@@ -69,16 +67,12 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarr
 
 
 class TwoTokenizers:
-    """Encodes texts by a byte-level BPE (A) and by a sentencepiece model (B) at once.
+    """Encodes texts by a byte-level BPE (A) and by a sentencepiece model (B).
 
-    Neither vocabulary has a token that goes on after a space, so a text's ids
-    are those of its words, and each distinct word is encoded once.  Text that
-    looks like a special token is encoded as any other.
+    Text that looks like a special token is encoded as any other.
     """
 
     def __init__(self, vocabulary: str, model: bytes):
-        import json
-
         import sentencepiece
         import tiktoken
 
@@ -88,54 +82,20 @@ class TwoTokenizers:
         ranks = {bytes(alphabet[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
         self.a = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        as_byte = [re.fullmatch("<0x([0-9A-F]{2})>", piece) if self.b.is_byte(i) else None for i, piece in enumerate(pieces)]
-        self.b_bytes = [bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode() for piece, byte in zip(pieces, as_byte)]
+        spell = lambda i, piece: bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+        self.b_bytes = [spell(i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
         self.a_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.a_lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.b_lengths = np.array([len(token) for token in self.b_bytes])
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """Ids of both, as 32-bit integers; None where the tokens of B don't spell the text."""
-        ids_b = self.b.encode(texts, num_threads=1)
-        spelled = [b"".join(map(self.b_bytes.__getitem__, ids)) for ids in ids_b]
-        return [
-            (np.array(self.a.encode_ordinary(" " + text), "<u4").tobytes(), np.array(ids, "<u4").tobytes()) if bytes_ == b" " + text.encode() else None
-            for text, ids, bytes_ in zip(texts, ids_b, spelled)
-        ]
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids of both tokenizers for each text; none for an empty text and one that B doesn't spell."""
-        plain = [bool(text) and "  " not in text and text[0] != " " != text[-1] and not UNUSUAL_SPACE.search(text) for text in texts]
-        words = [text.split(" ") if p else [] for text, p in zip(texts, plain)]
-        if len(self.words) > MAX_WORDS:
-            self.words = {}
-        new = list(set().union(*words).difference(self.words))
-        self.words.update(zip(new, self._encode(new)))
-        result = []
-        for text, parts, p in zip(texts, words, plain):
-            found = list(map(self.words.__getitem__, parts)) if p else self._encode([text]) if text else [None]
-            result.append((b"", b"") if None in found else tuple(map(b"".join, zip(*found))))
-        for word in new:
-            if len(word) > MAX_WORD:
-                del self.words[word]
-        return result
-
-
-def _worker_tokenizers(vocabulary: str, model: bytes) -> TwoTokenizers:
-    """The tokenizers of this worker process, with the words that its earlier tasks have met.
-
-    Code of this package is sent anew with each task, so they are kept on the
-    tokenizer library's module, which stays loaded.
-    """
-    import sentencepiece
 
-    kept = sentencepiece.__dict__.setdefault("_aligned_tokenizers", {})
-    key = (hash(vocabulary), hash(model))
-    if key not in kept:
-        kept[key] = TwoTokenizers(vocabulary, model)
-    return kept[key]
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Ids of both for one text; none for an empty text and one that the tokens of B don't spell."""
+        if not text:
+            return [], []
+        ids = self.b.encode(text)
+        if b"".join(map(self.b_bytes.__getitem__, ids)) != b" " + text.encode():
+            return [], []
+        return self.a.encode_ordinary(" " + text), ids
 
 
 def _spellings(size: int, ends: str) -> np.ndarray:
@@ -180,12 +140,12 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str) ->
         files = spark.sparkContext.broadcast((read_vocabulary(byte_tokenizer), file.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = _worker_tokenizers(*files.value)
+        both = TwoTokenizers(*files.value)
         spelled_a, spelled_b = _spellings(len(both.a_lengths), ",|"), _spellings(len(both.b_lengths), ",;")
         for batch in text_slices(batches):
-            encoded = both.encode([text or "" for text in batch.column("text").to_pylist()])
-            ids_a, ids_b = (np.frombuffer(b"".join(part), "<u4").astype(np.int64) for part in zip(*encoded))
-            n_a, n_b = (np.array([len(ids) // 4 for ids in part]) for part in zip(*encoded))
+            encoded = list(zip(*map(both.encode, batch.column("text").to_pylist())))
+            ids_a, ids_b = (np.fromiter(chain.from_iterable(side), np.int64) for side in encoded)
+            n_a, n_b = (np.array(list(map(len, side))) for side in encoded)
             ends_a, ends_b = np.cumsum(both.a_lengths[ids_a]), np.cumsum(both.b_lengths[ids_b])
             # Texts follow each other: both sides of each cover the same bytes, so a group never crosses from one to the next.
             in_a, in_b, ends = overlaps(ends_a, ends_b)
@@ -213,28 +173,17 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("b", b).join(highest, "b").select("link", "count", (F.col("count") == F.col("highest")).alias("best"))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+def score_links(aligned: DataFrame) -> DataFrame:
     """Replace ``links`` by n_links, n_best (links that are their B id's commonest) and count_sum (the counts of all links).
 
     Two tokens that end together are the ends of one another, so a token has
-    at most as many partners as it or they have bytes: ``counts`` is bounded by
-    the bytes in both vocabularies, under a million rows, however large the
-    corpus is.  That bound is why it may be sent to every task.
+    at most as many partners as it or they have bytes: the counted pairs are
+    bounded by the bytes in both vocabularies, under a million rows, however
+    large the corpus is.  That bound is why they may be sent to every task.
     """
-    table = counts.orderBy("link").toArrow()
-    known = aligned.sparkSession.sparkContext.broadcast(tuple(table.column(name).to_numpy() for name in ("link", "count", "best")))
-    rest = [field for field in aligned.schema.fields if field.name != "links"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, count, best = known.value
-        for batch in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
-            links = batch.column("links")
-            place = np.searchsorted(pairs, links.flatten().to_numpy())
-            ends = np.cumsum(links.value_lengths().to_numpy())
-            total = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[ends], prepend=0)
-            sums = [total(np.ones(len(place), np.int64)), total(best[place].astype(np.int64)), total(count[place])]
-            names = [field.name for field in rest]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *(pa.array(s, pa.int64()) for s in sums)], [*names, "n_links", "n_best", "count_sum"])
-
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in rest)
-    return aligned.mapInArrow(score, f"{columns}, n_links long, n_best long, count_sum long")
+    store = Intermediates(aligned.sparkSession, "token-alignment")
+    rows = store.write(aligned.withColumn("_row", F.monotonically_increasing_id()))
+    counts = store.write(link_counts(rows))
+    found = rows.select("_row", F.explode("links").alias("link")).join(F.broadcast(counts), "link")
+    sums = found.groupBy("_row").agg(F.count("*").alias("n_links"), F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
+    return rows.drop("links").join(sums, "_row", "left").drop("_row").fillna(0, ["n_links", "n_best", "count_sum"])

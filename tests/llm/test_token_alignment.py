@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from boletim.llm.encoding import byte_alphabet
-from boletim.llm.token_alignment import FIRST_ID, align_tokens, link_counts, overlaps, score_links
+from boletim.llm.token_alignment import FIRST_ID, align_tokens, overlaps, score_links
 
 FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
@@ -64,7 +64,7 @@ def test_alignment_equals_a_plain_loop(spark, data_root, tokenizers):
     highest: dict = {}
     for (_, y), n in count.items():
         highest[y] = max(n, highest.get(y, 0))
-    scored = score_links(aligned, link_counts(aligned)).select("doc_id", "n_links", "n_best", "count_sum")
+    scored = score_links(aligned).select("doc_id", "n_links", "n_best", "count_sum")
     want = [(i, len(links), sum(count[p] == highest[p[1]] for p in links), sum(count[p] for p in links)) for i, *_, links in expected]
     assert sorted(map(tuple, scored.collect())) == sorted(want)
 
@@ -82,4 +82,4 @@ def test_pieces_of_any_size_give_the_same_overlaps():
 
 def test_empty_table(spark, tokenizers):
     aligned = align_tokens(spark.createDataFrame([], "doc_id long, text string"), *tokenizers[0])
-    assert score_links(aligned, link_counts(aligned)).count() == 0
+    assert score_links(aligned).count() == 0
