@@ -4,13 +4,19 @@ A text is a sequence of five-word shingles.  Each sample takes the few
 shingles with the smallest random hashes and keeps them in text order; two
 texts share a sample only if those shingles agree *and* come in the same
 order, which makes the chance follow the edit similarity rather than the mere
-overlap of sets.  Each sample has three depths.  Texts that share one are
-first compared with two lead texts, drawn anew for each bucket: the shallow
-depth brings distant copies together, the deeper ones split large groups into
-closer and closer ones, each with leads of its own.  Texts of a bucket that are
-then in different classes meet further leads, until every two texts that share
-a sample are in one class or have been compared.  A link counts only after
-alignment.
+overlap of sets.
+
+Texts that share a sample form a bucket, and copies of one text form many
+buckets with nearly the same members.  Comparing all pairs of a bucket would
+take time with the square of its size, so its texts meet two leads first: the
+one whose samples are the most common, which is the original or close to it,
+and the shortest.  A link counts only after alignment.
+
+What is left are texts that share a bucket but no class.  If a text isn't linked
+to its lead, a text that is can share with it only what the lead lacks.  These
+texts therefore meet where they share one of their rarest shingles that the lead
+lacks; edits of their own keep distant copies apart, while copies of the same
+edited version come together.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm.components import connected_components
@@ -31,19 +37,17 @@ from boletim.llm.storage import Intermediates
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SAMPLES = 20
-#: Shingles in a sample, at each of its depths.
-DEPTHS = (4, 6, 8)
+#: Shingles in a sample.
+DEPTH = 4
 #: Hashes computed at a time, which bounds the memory that a long text takes.
 MATRIX = 1 << 20
-#: Parts of the range of hashes in which the shingles of a text are counted.
-OUTLINE_BITS = 6
-#: Leads per bucket in the first further turn, and how many times more each turn takes.
+#: Leads per bucket in the first turn over what is left, and how many times more each turn takes.
 MORE_LEADS = 16
 
 
-def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, depths: tuple[int, ...] = DEPTHS) -> np.ndarray:
-    """Keys by sample and depth: the smallest shingles under a random order, hashed in text order."""
-    size = min(max(depths), len(shingles))
+def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, depth: int = DEPTH) -> np.ndarray:
+    """One key per sample: the ``depth`` smallest shingles under a random order, hashed in text order."""
+    size = min(depth, len(shingles))
     seeds = mix(np.arange(1, samples + 1, dtype=np.uint64))
     rows = np.arange(samples)
     smallest = np.empty((samples, size), np.int64)
@@ -58,12 +62,9 @@ def ordered_samples(shingles: np.ndarray, samples: int = SAMPLES, depths: tuple[
             continue
         ranked = place[np.lexsort((order[row, place], row))]
         smallest[some] = ranked[(np.cumsum(counts) - counts)[:, None] + np.arange(size)]
-    keys = np.empty((samples, len(depths)), np.uint64)
+    in_text = shingles[np.sort(smallest, axis=1)]
     powers = np.multiply.accumulate(np.full(size, MIX_1))
-    for j, depth in enumerate(depths):
-        in_text = shingles[np.sort(smallest[:, :depth], axis=1)]
-        keys[:, j] = mix((in_text * powers[: in_text.shape[1]]).sum(axis=1) ^ (seeds + np.uint64(2 * depth)))
-    return keys
+    return mix((in_text * powers).sum(axis=1) ^ (seeds + np.uint64(2 * depth)))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
@@ -92,48 +93,81 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILAR
     return score(len(tails))
 
 
+def text_shingles(text: str | None) -> np.ndarray:
+    return shingle_hashes(word_hashes((text or "").lower()), SHINGLE_WORDS)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        keys, outlines = [], []
-        for text in batch.column("text").to_pylist():
-            shingles = shingle_hashes(word_hashes((text or "").lower()), SHINGLE_WORDS)
-            keys.append(list(ordered_samples(shingles).view(np.int64)) if len(shingles) else [])
-            outlines.append(np.bincount((shingles >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), minlength=1 << OUTLINE_BITS))
-        columns = [batch.column("id"), pa.array(keys, pa.list_(pa.list_(pa.int64()))), pa.array(outlines, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "keys", "outline"])
+        shingles = [text_shingles(text) for text in batch.column("text").to_pylist()]
+        keys = [ordered_samples(some).view(np.int64) if len(some) else [] for some in shingles]
+        columns = [batch.column("id"), pa.array(list(map(len, shingles)), pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "size", "keys"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    @lru_cache(maxsize=8)
-    def shingles(text: str) -> np.ndarray:
-        return shingle_hashes(word_hashes(text.lower()), SHINGLE_WORDS)
-
+    shingles = lru_cache(maxsize=8)(text_shingles)
     for batch in text_slices(batches, "text_b"):
         pairs = zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())
         similar = [aligned_similarity(shingles(a), shingles(b)) >= SIMILARITY for a, b in pairs]
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
 
+def _lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shingles = lru_cache(maxsize=8)(text_shingles)
+    for batch in text_slices(batches, "text_a"):
+        own, sizes = [], []
+        for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+            own.append(np.setdiff1d(shingles(a), shingles(b), assume_unique=True).view(np.int64))
+            sizes.append(len(shingles(a)))
+        columns = [batch.column("a"), pa.array(sizes, pa.int64()), pa.array(own, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "size", "own"])
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids with text_a and text_b."""
+    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Align the texts of each pair (a, b): (a, b, similar)."""
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_align, "a long, b long, similar boolean")
+    return with_texts(pairs, texts).mapInArrow(_align, "a long, b long, similar boolean")
 
 
-def possible(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Leave out the pairs (a, b) whose outlines already rule out a link.
+def unordered(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def contested(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the buckets (id, key) whose texts are in several classes, with their class."""
+    named = buckets.join(classes, F.col("id") == F.col("node"), "left").select(buckets["*"], F.coalesce("class", "id").alias("class"))
+    several = named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("key")
+    return named.join(several, "key", "left_semi")
 
-    Two texts differ in at least as many shingles as their outlines do, and
-    linked ones in at most ``(1 - s) / (1 + s)`` of the shingles of both.
-    """
-    side = lambda name: outlines.select(F.col("id").alias(name), F.col("outline").alias(f"outline_{name}"))
-    total = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda x, y: x + y)
-    apart = total(F.zip_with("outline_a", "outline_b", lambda x, y: F.abs(x - y)))
-    most = (total(F.col("outline_a")) + total(F.col("outline_b"))) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(apart <= most).select("a", "b").distinct()
 
+def rare_buckets(led: DataFrame, open_texts: DataFrame, texts: DataFrame, store: Intermediates) -> DataFrame:
+    """Buckets (id, key, place) of the open texts that share one of their rarest shingles that their lead lacks.
 
-def _joined_classes(classes: DataFrame, buckets: DataFrame, outlines: DataFrame, texts: DataFrame, store: Intermediates) -> DataFrame:
+    ``led`` has (id, lead); of its leads a text takes the one that leads most
+    texts.  Linked texts share at least ``SIMILARITY`` of the shingles of each,
+    so they share one among the rarest rest of each, whatever the lead holds.
+    """
+    followers = led.groupBy("lead").agg(F.count("*").alias("followers"))
+    main = led.join(open_texts, "id", "left_semi").join(followers, "lead").groupBy("id").agg(F.max(F.struct("followers", "lead"))["lead"].alias("b"))
+    own = store.write(with_texts(main.withColumnRenamed("id", "a"), texts).where("a <> b").mapInArrow(_lacking, "id long, size long, own array<long>"))
+    shingles = own.select("id", F.explode("own").alias("key"))
+    shared = store.write(shingles.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    common = shingles.join(shared, "key").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+    # Shingles that no other text has are the rarest of all and use up places.
+    places = (F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9)).cast("int") + 1 - (F.size("own") - F.size("common"))
+    rarest = own.join(common, "id").where(places > 0).select("id", F.explode(F.slice("common", 1, places)).alias("s")).select("id", "s.key", "s.n")
+    buckets = store.write(rarest.select("id", "key", F.pmod(F.xxhash64("key", "id"), "n").alias("place")))
+    store.drop(own, shared)
+    return buckets
+
+
+def joined_classes(classes: DataFrame, buckets: DataFrame, texts: DataFrame, store: Intermediates) -> DataFrame:
     """Compare texts that share a bucket but no class, and join the classes that turn out to be linked.
 
     ``buckets`` has id, key and place, a number below the size of the bucket.
@@ -143,19 +177,19 @@ def _joined_classes(classes: DataFrame, buckets: DataFrame, outlines: DataFrame,
     """
     start, end = 0, MORE_LEADS
     while True:
-        named = store.write(buckets.join(classes, F.col("id") == F.col("node"), "left").select("id", "key", "place", F.coalesce("class", "id").alias("class")))
+        named = store.write(contested(buckets, classes))
         main = named.groupBy("key").agg(F.min(F.struct("place", "id", "class"))["class"].alias("main"), F.max("place").alias("last"))
-        apart = store.write(named.join(main, "key").where("class <> main").select("id", "key", "class", "last"))
+        apart = store.write(named.select("id", "key", "class").join(main, "key").where("class <> main").select("id", "key", "class", "last"))
         last = apart.agg(F.max("last")).first()[0]
         if last is None or last < start:
             store.drop(named, apart)
             return classes
         leads = named.where(F.col("place").between(start, end - 1)).select("key", F.col("id").alias("lead"), F.col("class").alias("lead_class"))
-        pairs = apart.join(leads, "key").where("class <> lead_class").select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-        links = store.write(verified(store.write(possible(pairs, outlines)), texts).where("similar").select("a", "b"))
+        pairs = store.write(apart.join(leads, "key").where("class <> lead_class").select(*unordered("id", "lead")).distinct())
+        links = store.write(verified(pairs, texts).where("similar").select("a", "b"))
         if not links.isEmpty():
             classes = store.write(connected_components(links.unionByName(classes.select(F.col("node").alias("a"), F.col("class").alias("b"))), store))
-        store.drop(named, apart)
+        store.drop(named, apart, pairs)
         start, end = end, end * MORE_LEADS
 
 
@@ -179,34 +213,36 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     distinct = first.where("doc_id = first AND digest IS NOT NULL").select(F.col("doc_id").alias("id"), "digest")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    sketched = store.write(texts.join(distinct, "id", "left_semi").mapInArrow(_sketch, "id long, keys array<array<long>>, outline array<long>"))
-    samples = store.write(sketched.select("id", F.explode("keys").alias("keys")).distinct())
-    # A text that shares a deep sample shares the shallow one too, so only shared shallow ones are looked into.
-    shared = store.write(samples.groupBy(F.col("keys")[0].alias("shallow")).agg(F.count("*").alias("n")).where("n > 1"))
-    met = store.write(samples.join(shared, F.col("keys")[0] == F.col("shallow")).select("id", "keys", "n"))
-    store.drop(samples, shared)
-    by_depth = met.select("id", F.explode("keys").alias("key"))
-    drawn = F.struct(F.xxhash64("key", "id"), "id")
-    leads = store.write(by_depth.groupBy("key").agg(F.min(drawn)["id"].alias("first"), F.max(drawn)["id"].alias("last")).where("first <> last"))
-    led = by_depth.join(leads, "key").select("id", F.explode(F.array("first", "last")).alias("lead")).where("id <> lead")
-    pairs = store.write(led.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
+    sketched = store.write(texts.join(distinct, "id", "left_semi").mapInArrow(_sketch, "id long, size long, keys array<long>"))
+    samples = sketched.select("id", "size", F.explode("keys").alias("key")).distinct()
+    shared = store.write(samples.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    met = store.write(samples.join(shared, "key"))
+    # The original of a group of copies shares more of its samples than its copies do.
+    known = met.groupBy("id").agg(F.sum("n").alias("known"))
+    ranked = store.write(met.join(known, "id"))
+    leads = ranked.groupBy("key").agg(F.max(F.struct("known", "id"))["id"].alias("central"), F.min(F.struct("size", "id"))["id"].alias("shortest"))
+    led = store.write(ranked.join(leads, "key").select("id", F.explode(F.array("central", "shortest")).alias("lead")).distinct())
+    pairs = store.write(led.where("id <> lead").select(*unordered("id", "lead")).distinct())
     links = store.write(verified(pairs, texts).where("similar").select("a", "b"))
     classes = store.write(connected_components(links, store))
-    # With up to three texts in a bucket, every pair holds a lead.
-    key = F.col("keys")[0]
-    buckets = store.write(met.where("n > 3").select("id", key.alias("key"), F.pmod(F.xxhash64(key, "id"), "n").alias("place")))
-    classes = _joined_classes(classes, buckets, sketched.select("id", "outline"), texts, store)
+    # With up to two texts in a bucket, every pair holds a lead.
+    open_texts = store.write(contested(met.where("n > 2").select("id", "key"), classes).select("id").distinct())
+    buckets = rare_buckets(led, open_texts, texts, store)
+    classes = joined_classes(classes, buckets, texts, store)
     labelled = store.write(
         first.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
             "doc_id", F.coalesce("class", "first").alias("class_id"), (F.col("doc_id") != F.col("first")).alias("exact_copy")
         )
     )
     sizes = store.write(labelled.groupBy("class_id").agg(F.count("*").alias("class_size")))
-    store.drop(sketched, met, leads, buckets, pairs, links, first, classes)
+    store.drop(sketched, shared, met, ranked, led, pairs, links, open_texts, buckets, first, classes)
     return labelled.join(sizes, "class_id").select("doc_id", "class_id", "class_size", "exact_copy")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document of each near-duplicate class, the one with the smallest doc_id, with all its columns."""
-    kept = near_duplicate_classes(documents).where("doc_id = class_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    """Keep one document of each near-duplicate class, the one with the smallest doc_id, with all its columns.
+
+    Documents without a doc_id stay, since nothing tells them apart.
+    """
+    others = near_duplicate_classes(documents).where("doc_id <> class_id").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
