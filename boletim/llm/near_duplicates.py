@@ -9,8 +9,8 @@ overlap of sets.
 Texts that share a sample form a bucket, and copies of one text form many
 buckets with nearly the same members.  Comparing all pairs of a bucket would
 take time with the square of its size, so its texts meet two leads first: the
-one whose samples are the most common, which is the original or close to it,
-and the shortest.  A link counts only after alignment.
+one whose shingles are most like the bucket's average, which is the original or
+close to it, and the shortest.  A link counts only after alignment.
 
 What is left are texts that share a bucket but no class.  If a text isn't linked
 to its lead, a text that is can share with it only what the lead lacks.  These
@@ -41,6 +41,8 @@ SAMPLES = 20
 DEPTH = 4
 #: Hashes computed at a time, which bounds the memory that a long text takes.
 MATRIX = 1 << 20
+#: Parts of the range of hashes in which the shingles of a text are counted.
+OUTLINE_BITS = 5
 #: Leads per bucket in the first turn over what is left, and how many times more each turn takes.
 MORE_LEADS = 16
 
@@ -101,8 +103,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         shingles = [text_shingles(text) for text in batch.column("text").to_pylist()]
         keys = [ordered_samples(some).view(np.int64) if len(some) else [] for some in shingles]
-        columns = [batch.column("id"), pa.array(list(map(len, shingles)), pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "size", "keys"])
+        outlines = [np.bincount((some >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), minlength=1 << OUTLINE_BITS) for some in shingles]
+        columns = [batch.column("id"), pa.array(list(map(len, shingles)), pa.int64())]
+        columns += [pa.array(keys, pa.list_(pa.int64())), pa.array(outlines, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "size", "keys", "outline"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +150,21 @@ def contested(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     return named.join(several, "key", "left_semi")
 
 
+def bucket_leads(members: DataFrame) -> DataFrame:
+    """The most central text of each bucket and the shortest: key, central, shortest.
+
+    ``members`` has id, size, outline and key.  The outline of an original is
+    closest to the average of its copies', since their edits differ.
+    """
+    parts = range(1 << OUTLINE_BITS)
+    average = members.groupBy("key").agg(*[F.avg(F.col("outline")[i]).alias(f"part_{i}") for i in parts])
+    average = average.select("key", F.array(*[f"part_{i}" for i in parts]).alias("average"))
+    away = F.aggregate(F.zip_with("outline", "average", lambda x, y: F.abs(x - y)), F.lit(0.0), lambda x, y: x + y)
+    ranked = members.join(average, "key").select("id", "size", "key", away.alias("away"))
+    first = lambda by: F.min(F.struct(by, "id"))["id"]
+    return ranked.groupBy("key").agg(first("away").alias("central"), first("size").alias("shortest"))
+
+
 def rare_buckets(led: DataFrame, open_texts: DataFrame, texts: DataFrame, store: Intermediates) -> DataFrame:
     """Buckets (id, key, place) of the open texts that share one of their rarest shingles that their lead lacks.
 
@@ -213,15 +232,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     distinct = first.where("doc_id = first AND digest IS NOT NULL").select(F.col("doc_id").alias("id"), "digest")
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    sketched = store.write(texts.join(distinct, "id", "left_semi").mapInArrow(_sketch, "id long, size long, keys array<long>"))
-    samples = sketched.select("id", "size", F.explode("keys").alias("key")).distinct()
+    sketched = store.write(texts.join(distinct, "id", "left_semi").mapInArrow(_sketch, "id long, size long, keys array<long>, outline array<int>"))
+    samples = sketched.select("id", "size", "outline", F.explode("keys").alias("key")).dropDuplicates(["id", "key"])
     shared = store.write(samples.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     met = store.write(samples.join(shared, "key"))
-    # The original of a group of copies shares more of its samples than its copies do.
-    known = met.groupBy("id").agg(F.sum("n").alias("known"))
-    ranked = store.write(met.join(known, "id"))
-    leads = ranked.groupBy("key").agg(F.max(F.struct("known", "id"))["id"].alias("central"), F.min(F.struct("size", "id"))["id"].alias("shortest"))
-    led = store.write(ranked.join(leads, "key").select("id", F.explode(F.array("central", "shortest")).alias("lead")).distinct())
+    led = store.write(met.join(bucket_leads(met), "key").select("id", F.explode(F.array("central", "shortest")).alias("lead")).distinct())
     pairs = store.write(led.where("id <> lead").select(*unordered("id", "lead")).distinct())
     links = store.write(verified(pairs, texts).where("similar").select("a", "b"))
     classes = store.write(connected_components(links, store))
@@ -235,7 +250,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         )
     )
     sizes = store.write(labelled.groupBy("class_id").agg(F.count("*").alias("class_size")))
-    store.drop(sketched, shared, met, ranked, led, pairs, links, open_texts, buckets, first, classes)
+    store.drop(sketched, shared, met, led, pairs, links, open_texts, buckets, first, classes)
     return labelled.join(sizes, "class_id").select("doc_id", "class_id", "class_size", "exact_copy")
 
 
