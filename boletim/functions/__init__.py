@@ -15,6 +15,8 @@ from pyspark.sql.types import BinaryType, DataType
 # significant digits for values from 1 to 10, which absorbs binary float error
 # (the mean of 4.1 and 5.8 is 4.949999999999999 as a double but 4.95 here).
 MEAN_DECIMAL = "decimal(18,14)"
+# What a whole number written as text can't hold.
+NOT_OF_A_NUMBER = "[^0-9+-]"
 
 
 def col_of(c: str | Column) -> Column:
@@ -44,7 +46,7 @@ def student_id(c: str | Column, data_type: DataType) -> Column:
 def lenient_int(c: str | Column, type_name: str = "int") -> Column:
     """Whole number read from text after trimming spaces; anything else NULL."""
     text = F.trim(col_of(c).cast("string"))
-    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(type_name))
+    return F.when(~text.rlike(NOT_OF_A_NUMBER), text.try_cast(type_name))
 
 
 def recode_strict(c: str | Column, mapping: Mapping[str, str]) -> Column:

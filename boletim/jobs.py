@@ -22,9 +22,10 @@ from boletim.plans import refresh as rf
 from boletim.streaming import jobs as sj
 from boletim.plans import checks as chk
 from boletim.plans import outcomes as out
-from boletim.plans.staging import STAGING_TABLES, publish_temp_view, stage
+from boletim.plans.register import student_class_register as register_of
+from boletim.plans.staging import STAGING_TABLES, SUBJECTS_SWAPPED, publish_file_view, stage
 from boletim.operators.metrics import top_k
-from boletim.sources.raw import ingest, read_raw, read_raw_tables, table_path
+from boletim.sources.raw import find_extracts, ingest, read_raw, read_raw_tables, table_path
 from boletim.sources.raw import raw_schema_report as raw_schema_report_of
 from boletim.session import checkpoint_root, cut_lineage
 from boletim.sources.warehouse import Warehouse
@@ -48,7 +49,7 @@ def staged_all(spark: SparkSession, data_dir: str, tables=tuple(STAGING_TABLES))
 
 def _stage_job(table: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return publish_temp_view(staged(spark, data_dir, table), table)
+        return publish_file_view(spark, table_path(data_dir, table), table)
 
     job.__name__ = f"stage_{table}"
     job.__doc__ = f"Stage raw {table} and publish it as the session view {STAGING_TABLES[table]}."
@@ -105,6 +106,14 @@ def pass_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.pass_rates_rollup(outcomes_from(spark, data_dir))
 
 
+def student_class_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the register in namespace marts; its files are stored in the order of student and class."""
+    s = staged_all(spark, data_dir, ("aluno", "turma", "avaliacao", "frequencia"))
+    register = register_of(s["stg_aluno"], s["stg_turma"], s["stg_avaliacao"], s["stg_frequencia"])
+    stored = Warehouse(spark).replace_table(register.orderBy("id_aluno", "id_turma"), "marts", "cadastro_aluno_turma")
+    return stored.orderBy("id_aluno", "id_turma")
+
+
 # ---------------------------------------------------------------- data checks
 
 
@@ -149,6 +158,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return chk.quality_report(staged_all(spark, data_dir), mart_frames(spark, data_dir))
 
 
+def failing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every staged record with each check it fails, and replace the list in namespace audit."""
+    return Warehouse(spark).replace_table(chk.failing_records(staged_all(spark, data_dir)), "audit", "registros_reprovados")
+
+
 def period_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return chk.period_order_violations(staged(spark, data_dir, "frequencia"))
 
@@ -268,6 +282,10 @@ def attendance_by_school_neighbourhood(spark: SparkSession, data_dir: str) -> Da
     return att.attendance_by_school_neighbourhood(staged(spark, data_dir, "frequencia"), staged(spark, data_dir, "escola"))
 
 
+def attendance_concentration_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return att.attendance_concentration_by_school(staged(spark, data_dir, "frequencia"))
+
+
 def student_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.student_attendance_summary(staged(spark, data_dir, "frequencia"))
 
@@ -343,11 +361,17 @@ def neighbourhood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.grade_distribution(clean_assessments(spark, data_dir))
+    return ex.grade_distribution(ex.grade_histogram(read_raw(spark, data_dir, "avaliacao")))
 
 
 def grade_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.grade_matrix(clean_assessments(spark, data_dir), read_raw(spark, data_dir, "aluno"))
+    raw = read_raw(spark, data_dir, "avaliacao")
+    return ex.grade_matrix(raw, read_raw(spark, data_dir, "aluno"), ex.grade_histogram(raw))
+
+
+def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole exploration under the swapped subject map; extracts may lack a file ending."""
+    return ex.exploration_report(find_extracts(spark, data_dir), SUBJECTS_SWAPPED)
 
 
 def approx_grade_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

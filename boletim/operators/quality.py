@@ -141,6 +141,42 @@ def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return joined.withColumn(name, F.col(column).isNotNull() & F.col(hit).isNull()).drop(key, hit, salt)
 
 
+def repeated_flag(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """``df`` with a boolean column ``name``: true on every row whose values in ``columns`` occur in two or more rows.
+
+    NULLs count as equal.  Only repeated combinations are joined back, one row each.
+    """
+    keys = {c: f"__{name}_{i}" for i, c in enumerate(columns)}
+    repeated = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    repeated = repeated.select(*[F.col(c).alias(key) for c, key in keys.items()], F.lit(True).alias(f"__{name}"))
+    same = [F.col(c).eqNullSafe(F.col(key)) for c, key in keys.items()]
+    return df.join(repeated, same, "left").withColumn(name, F.col(f"__{name}").isNotNull()).drop(f"__{name}", *keys.values())
+
+
+def failing_rows(df: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Every row of ``df`` once for each check it fails, with ``verificacao`` and ``coluna`` (NULL for a combination).
+
+    All copies of a repeated value or combination fail, and all rows with a
+    value outside the accepted ones.
+    """
+    flagged, failed = df, []
+    for i, c in enumerate(checks):
+        name = f"__falha_{i}"
+        if c.kind in ROW_LEVEL:
+            fails = c.failing_row()
+        elif c.kind == "accepted_values":
+            fails = ~F.col(c.column).isin(list(c.values))
+        elif c.kind == "relationship":
+            flagged = orphan_flag(flagged, c.column, parents[c.parent], c.parent_column or c.column, name)
+            fails = F.col(name)
+        else:
+            flagged = repeated_flag(flagged, c.columns, name)
+            fails = F.col(name) & (F.col(c.column).isNotNull() if c.kind == "unique" else F.lit(True))
+        column = F.lit(None if c.kind == "unique_combination" else c.column).cast("string")
+        failed.append(F.when(fails, F.struct(F.lit(c.kind).alias("verificacao"), column.alias("coluna"))))
+    return flagged.select(*df.columns, F.inline(F.array_compact(F.array(*failed))))
+
+
 def check_report(
     df: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:

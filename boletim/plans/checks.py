@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions import flag
-from boletim.operators.quality import Check, check_report
-from boletim.plans.staging import AGE_BANDS, CORE_SUBJECTS, SUBJECT_NAMES
+from boletim.operators.quality import Check, check_report, failing_rows
+from boletim.plans.staging import AGE_BANDS, CORE_SUBJECTS, STAGING_TABLES, SUBJECT_NAMES
 
 WARN_AFTER = 10
 ERROR_AFTER = 1000
@@ -183,6 +183,22 @@ def relation_report(model: str, df: DataFrame, parents: dict[str, DataFrame]) ->
     return check_report(df, CONTRACT[model], parents)
 
 
+def failing_records(staged: dict[str, DataFrame]) -> DataFrame:
+    """Every staged record that fails a declared check, once for each: tabela, verificacao, coluna, its ids, registro.
+
+    ``registro`` holds all columns of the record as JSON, NULLs included.
+    """
+    ids = {"id_escola": "bigint", "id_aluno": "string", "id_turma": "bigint"}
+    out = None
+    for table, model in STAGING_TABLES.items():
+        df = staged[model]
+        record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("registro")
+        own = [F.col(c) if c in df.columns else F.lit(None).cast(kind).alias(c) for c, kind in ids.items()]
+        rows = failing_rows(df, CONTRACT[model], staged).select(F.lit(table).alias("tabela"), "verificacao", "coluna", *own, record)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def period_checks_report(attendance: DataFrame, enrolments: DataFrame) -> DataFrame:
     """The three period checks on attendance, graded like any other check."""
     parts = [

@@ -17,6 +17,7 @@ from boletim.operators.cleaning import dedupe_rows, drop_null_rows, impute_media
 from boletim.operators.metrics import top_k, value_shares
 from boletim.operators.profiling import QUARTILE_LABELS, profile_table, quartile_label
 from boletim.plans.staging import AGE_BANDS, SUBJECTS
+from boletim.session import cut_lineage
 
 # Grade columns of the cleaned assessments, in output order, and the subjects
 # of the exploration reports.
@@ -96,47 +97,52 @@ def grades_long(clean: DataFrame, subjects: Sequence[str] = CLEAN_GRADES, keep:
     return clean.select(*keep, F.inline(entries))
 
 
-def quartile_cuts(long: DataFrame) -> DataFrame:
-    """Per subject: exact interpolated q1, q2 (median) and q3; fails if two coincide."""
-    q = F.percentile(F.col("nota"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    cuts = long.groupBy("disciplina").agg(q.alias("q"))
+def grade_histogram(raw: DataFrame, subjects: Mapping[str, str] = SUBJECTS) -> DataFrame:
+    """How many deduplicated raw assessments have each grade: disciplina, nota (NULL too), n.
+
+    Grades have two decimals, so this table stays small at any scale; medians,
+    quartiles, counts and shares all come from it.  It is written once.
+    """
+    named = dedupe_rows(raw).select(*[F.col(code).alias(name) for code, name in subjects.items() if name in CLEAN_GRADES])
+    return cut_lineage(grades_long(named).groupBy("disciplina", "nota").agg(F.count(F.lit(1)).alias("n")))
+
+
+def quartile_cuts(histogram: DataFrame) -> DataFrame:
+    """Per subject: the median that fills missing grades, and with them filled q1, q2 (median) and q3.
+
+    Quantiles are exact and interpolated; two that coincide are an error.
+    """
+    fill = histogram.groupBy("disciplina").agg(F.percentile("nota", F.lit(0.5), F.col("n")).alias("padrao"))
+    filled = histogram.join(F.broadcast(fill), "disciplina").withColumn("nota", F.coalesce("nota", "padrao"))
+    q = F.percentile(F.col("nota"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    cuts = filled.groupBy("disciplina", "padrao").agg(q.alias("q"))
     q1, q2, q3 = F.col("q")[0], F.col("q")[1], F.col("q")[2]
     clash = (q1 == q2) | (q2 == q3)
     guard = F.when(clash, F.raise_error(F.concat(F.lit("equal quartile cut points for "), F.col("disciplina"))))
-    return cuts.select(
-        "disciplina",
-        F.coalesce(guard.cast("double"), q1).alias("q1"),
-        q2.alias("q2"),
-        q3.alias("q3"),
-    )
+    return cuts.select("disciplina", "padrao", F.coalesce(guard.cast("double"), q1).alias("q1"), q2.alias("q2"), q3.alias("q3"))
 
 
-def labelled_grades(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Cleaned grades in long form with their subject's quartile band in ``categoria``.
+def in_quartile_bands(long: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Grades in long form, missing ones filled, with their subject's quartile band in ``categoria``.
 
-    The cut points are three rows, joined back as a broadcast.
+    The cut points are one row per subject, joined as a broadcast.
     """
-    long = grades_long(clean, keep=keep)
-    cuts = quartile_cuts(long)
-    joined = long.join(F.broadcast(cuts), "disciplina")
-    return joined.withColumn(
-        "categoria", quartile_label(F.col("nota"), F.col("q1"), F.col("q2"), F.col("q3"))
-    )
+    joined = long.join(F.broadcast(cuts), "disciplina").withColumn("nota", F.coalesce("nota", "padrao"))
+    return joined.withColumn("categoria", quartile_label(F.col("nota"), F.col("q1"), F.col("q2"), F.col("q3")))
 
 
-def grade_distribution(clean: DataFrame) -> DataFrame:
+def grade_distribution(histogram: DataFrame) -> DataFrame:
     """Per subject and quartile band: median, row count and share (all four bands listed)."""
-    labelled = labelled_grades(clean)
-    counts = labelled.groupBy("disciplina", "categoria").agg(F.count(F.lit(1)).alias("alunos"))
-    totals = labelled.groupBy("disciplina").agg(F.count(F.lit(1)).alias("__total"), F.first("q2").alias("mediana"))
-    grid = totals.select("disciplina", "mediana", "__total", F.explode(F.array(*[F.lit(x) for x in QUARTILE_LABELS])).alias("categoria"))
-    full = grid.join(counts, ["disciplina", "categoria"], "left").withColumn("alunos", F.coalesce("alunos", F.lit(0)).cast("bigint"))
-    return full.select(
-        "disciplina",
-        "categoria",
-        "mediana",
-        "alunos",
-        safe_percent(F.col("alunos"), F.col("__total"), 1, "decimal(4,1)").alias("pct"),
+    labelled = in_quartile_bands(histogram, quartile_cuts(histogram))
+    counts = labelled.groupBy("disciplina").agg(
+        F.sum("n").alias("__total"),
+        F.first("q2").alias("mediana"),
+        F.array(
+            *[F.struct(F.lit(x).alias("categoria"), F.coalesce(F.sum(F.when(F.col("categoria") == x, F.col("n"))), F.lit(0)).alias("alunos")) for x in QUARTILE_LABELS]
+        ).alias("faixas"),
+    )
+    return counts.select("disciplina", "mediana", "__total", F.inline("faixas")).select(
+        "disciplina", "categoria", "mediana", "alunos", safe_percent(F.col("alunos"), F.col("__total"), 1, "decimal(4,1)").alias("pct")
     )
 
 
@@ -147,30 +153,64 @@ def _label_column(label: str) -> str:
     return plain.lower().replace(" ", "_")
 
 
-def grade_matrix(clean: DataFrame, raw_students: DataFrame, bands: Sequence[str] = AGE_BANDS) -> DataFrame:
+def grade_matrix(
+    raw: DataFrame, raw_students: DataFrame, histogram: DataFrame, subjects: Mapping[str, str] = SUBJECTS, bands: Sequence[str] = AGE_BANDS
+) -> DataFrame:
     """Per subject and age band, exact sums of cleaned grades in each quartile band.
 
     Assessments match complete registry rows on the raw id bytes and class; a
     row matching two registry rows counts twice.  A band with rows but none in a
     quartile gets 0 there; a band with no rows at all gets NULL throughout.
     """
-    labelled = labelled_grades(clean, keep=("id_aluno", "id_turma"))
-    students = complete_students(raw_students).where(F.col("faixa_etaria").isin(list(bands))).select(
-        "id_aluno", "id_turma", "faixa_etaria"
-    )
-    matched = labelled.join(students, ["id_aluno", "id_turma"], "inner")
+    keys = ["id_aluno", "id_turma"]
+    named = dedupe_rows(raw).select(*keys, *[F.col(code).alias(name) for code, name in subjects.items() if name in CLEAN_GRADES])
+    students = complete_students(raw_students).where(F.col("faixa_etaria").isin(list(bands))).select(*keys, "faixa_etaria")
+    matched = grades_long(named.join(students, keys), keep=["faixa_etaria"])
+    labelled = in_quartile_bands(matched, quartile_cuts(histogram))
     grade = F.col("nota").cast(SUM_DECIMAL)
-    sums = matched.groupBy("disciplina", "faixa_etaria").agg(
+    sums = labelled.groupBy("disciplina", "faixa_etaria").agg(
         *[
             F.coalesce(F.sum(F.when(F.col("categoria") == lab, grade)), F.lit(0)).cast("double").alias(_label_column(lab))
             for lab in QUARTILE_LABELS
         ]
     )
-    subjects = labelled.select("disciplina").distinct()
-    grid = subjects.select("disciplina", F.explode(F.array(*[F.lit(b) for b in bands])).alias("faixa_etaria"))
+    grid = histogram.select("disciplina").distinct().select("disciplina", F.explode(F.array(*[F.lit(b) for b in bands])).alias("faixa_etaria"))
     return grid.join(sums, ["disciplina", "faixa_etaria"], "left")
 
 
+# ---------------------------------------------------------------- all in one
+
+
+def measures(df: DataFrame, analysis: str, names: Sequence[str], subject: str | None = None, group: str | None = None, category: str | None = None) -> DataFrame:
+    """Each measure of each row of an analysis as a row: analise, disciplina, grupo, categoria, medida, valor."""
+    text = lambda c, name: (F.lit(None) if c is None else F.col(c)).cast("string").alias(name)
+    entries = F.array(*[F.struct(F.lit(name).alias("medida"), F.col(name).cast("double").alias("valor")) for name in names])
+    return df.select(F.lit(analysis).alias("analise"), text(subject, "disciplina"), text(group, "grupo"), text(category, "categoria"), F.inline(entries))
+
+
+def exploration_report(tables: Mapping[str, DataFrame], subjects: Mapping[str, str] = SUBJECTS) -> DataFrame:
+    """All figures of the exploration of the five raw tables, one row per measure.
+
+    ``subjects`` maps subject codes to names.
+    """
+    students, assessments = tables["aluno"], tables["avaliacao"]
+    histogram = grade_histogram(assessments, subjects)
+    parts = [
+        measures(profile_tables(tables), "profile_tables", ["linhas", "linhas_duplicadas", "nulos"], group="tabela", category="coluna"),
+        measures(age_band_shares(students), "age_band_shares", ["alunos", "pct"], group="faixa_etaria"),
+        measures(top_neighbourhoods_by_students(students), "top_neighbourhoods_by_students", ["alunos"], group="bairro"),
+        measures(attendance_by_subject(tables["frequencia"], subjects), "attendance_by_subject", ["frequencia"], subject="disciplina"),
+        measures(grade_distribution(histogram), "grade_distribution", ["mediana", "alunos", "pct"], subject="disciplina", category="categoria"),
+        measures(
+            grade_matrix(assessments, students, histogram, subjects), "grade_matrix", [_label_column(x) for x in QUARTILE_LABELS], subject="disciplina", group="faixa_etaria"
+        ),
+    ]
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
+from boletim.functions import NOT_OF_A_NUMBER
 from boletim.sources.warehouse import Warehouse
 
 # Subject codes of the school extracts and the names staging gives them.
@@ -53,6 +54,11 @@ def _student_id(schema: StructType, c: str = "id_aluno") -> str:
     return f"{_text(c)} AS `{c}`"
 
 
+def _lenient_int(c: str) -> str:
+    text = f"trim(CAST(`{c}` AS STRING))"
+    return f"CASE WHEN NOT {text} RLIKE '{NOT_OF_A_NUMBER}' THEN try_cast({text} AS INT) END AS `{c}`"
+
+
 def _decode(c: str, mapping: dict[str, str]) -> str:
     whens = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in mapping.items())
     return f"CASE {_text(c)} {whens} END"
@@ -100,7 +106,7 @@ def assessments_sql(schema: StructType, subjects: dict[str, str] = SUBJECTS) ->
         _student_id(schema),
         "CAST(id_turma AS BIGINT) AS id_turma",
         "CAST(frequencia AS DOUBLE) AS frequencia",
-        "try_cast(trim(CAST(bimestre AS STRING)) AS INT) AS bimestre",
+        _lenient_int("bimestre"),
         *grades,
     ]
 
@@ -119,33 +125,16 @@ def stage(raw: DataFrame, table: str) -> DataFrame:
     return raw.selectExpr(*MODELS[table](raw.schema))
 
 
-def stage_students(raw: DataFrame) -> DataFrame:
-    return stage(raw, "aluno")
-
-
-def stage_schools(raw: DataFrame) -> DataFrame:
-    return stage(raw, "escola")
-
-
-def stage_enrolments(raw: DataFrame) -> DataFrame:
-    return stage(raw, "turma")
-
-
-def stage_attendance(raw: DataFrame) -> DataFrame:
-    return stage(raw, "frequencia")
-
-
-def stage_assessments(raw: DataFrame) -> DataFrame:
-    return stage(raw, "avaliacao")
-
-
-def publish_temp_view(staged: DataFrame, table: str) -> DataFrame:
-    """Expose a staged DataFrame under its staging name for the session.
+def publish_file_view(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Expose the staging model of the extract at ``path`` under its staging name for the session.
 
-    The view stays lazy over the raw input, so it always reflects the source.
+    The view is kept as a statement, which lists the files anew at each read:
+    part files that arrive later are in it.
     """
-    staged.createOrReplaceTempView(STAGING_TABLES[table])
-    return staged
+    select = ", ".join(MODELS[table](spark.read.parquet(path).schema))
+    place = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {STAGING_TABLES[table]} AS SELECT {select} FROM parquet.`{place}`")
+    return spark.table(STAGING_TABLES[table])
 
 
 def publish_staging_views(

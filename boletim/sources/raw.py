@@ -70,12 +70,26 @@ def read_raw_tables(
     spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_TABLES, suffix: str = ".parquet"
 ) -> dict[str, DataFrame]:
     """All requested extracts; fails naming every missing one at once."""
+    return find_extracts(spark, data_dir, names, [suffix])
+
+
+def find_extracts(spark: SparkSession, data_dir: str, names: Iterable[str] = RAW_TABLES, suffixes: Iterable[str] = (".parquet", "")) -> dict[str, DataFrame]:
+    """All requested extracts, each a file or a folder whose name may lack the ending.
+
+    Of two that are there, the one with the first suffix counts.  Only Spark's
+    reader looks for them, so they can be wherever it reads from.
+    """
     frames: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name in names:
-        try:
-            frames[name] = read_raw(spark, data_dir, name, suffix)
-        except AnalysisException:
+        for suffix in suffixes:
+            try:
+                frames[name] = read_raw(spark, data_dir, name, suffix)
+                break
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        else:
             missing.append(name)
     if missing:
         raise MissingInputError(missing)
