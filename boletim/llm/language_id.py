@@ -24,7 +24,6 @@ TERM_BITS = 16
 BEGINNINGS = (2, 4)
 #: About this many labelled texts of each language are used to learn its words, or all if there are fewer.
 TRAINING_TEXTS = 1000
-MIN_TEXTS = 5
 #: Words of a text depend on each other, so each counts as a part of an independent one, and all together as so many at most.
 TERM_WEIGHT, MOST_TERMS = 0.2, 60.0
 #: Pages of its parent that a host's own mix is blended with.
@@ -61,24 +60,29 @@ def _terms(text: str) -> np.ndarray:
 def learn_words(texts: DataFrame, limit: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages, and the logarithm of each hashed word's share in them, from texts with a known ``lang``."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
         for batch in text_slices(batches):
-            terms = pa.array([_terms(t or "") for t in batch.column("text").to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), terms], ["lang", "terms"])
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                counts.setdefault(lang, np.zeros(1 << TERM_BITS, np.int64))
+                counts[lang] += np.bincount(_terms(text or ""), minlength=1 << TERM_BITS)
+        for lang, terms in counts.items():
+            seen = np.flatnonzero(terms)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(terms[seen])], ["lang", "term", "n"])
 
     labelled = texts.where("lang IS NOT NULL AND doc_id IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))  # one row per language
-    rows = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), "n") < limit).select("lang", "text").mapInArrow(read, "lang string, terms array<int>").toArrow()
-    counts: dict[str, np.ndarray] = {}
-    seen: dict[str, int] = {}
-    for lang, terms in zip(rows.column("lang").to_pylist(), rows.column("terms").combine_chunks().to_numpy(zero_copy_only=False) if rows.num_rows else []):
-        counts.setdefault(lang, np.zeros(1 << TERM_BITS))
-        counts[lang] += np.bincount(terms, minlength=1 << TERM_BITS)
-        seen[lang] = seen.get(lang, 0) + 1
-    languages = sorted(lang for lang in counts if seen[lang] >= MIN_TEXTS)
+    sample = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), "n") < limit).select("lang", "text")
+    # The range of hashes bounds what comes back.
+    rows = sample.mapInArrow(count, "lang string, term long, n long").groupBy("lang", "term").agg(F.sum("n").alias("n")).toArrow()
+    names = np.array(rows.column("lang").to_pylist(), object)
+    languages = sorted(set(names))
     if not languages:
         return ["und"], np.zeros((1, 1 << TERM_BITS), np.float32)
-    smooth = np.stack([counts[lang] + 0.5 for lang in languages])
+    smooth = np.full((len(languages), 1 << TERM_BITS), 0.5)
+    for i, lang in enumerate(languages):
+        own = names == lang
+        smooth[i, rows.column("term").to_numpy()[own]] += rows.column("n").to_numpy()[own]
     return languages, np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32)
 
 

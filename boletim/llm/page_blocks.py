@@ -12,7 +12,7 @@ import numpy as np
 SKIPPED = "script|style|title|noscript|template|textarea|svg|math|iframe|object|select"
 TAG = re.compile(
     r"<!--(?:.*?-->|.*)"
-    rf"|<({SKIPPED})\b(?:[^>]*/>|.*?</\1\s*>|.*)"
+    rf"|<({SKIPPED})(?=[\s/>])(?:[^>]*/>|.*?</\1\s*>|.*)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>]++)*+|[^>]*)(?:>|$)"
     r"|<[!?/][^>]*(?:>|$)",
     re.DOTALL | re.IGNORECASE,

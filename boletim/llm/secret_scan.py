@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -53,12 +54,26 @@ def token_counter(ranks: bytes) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
-def _random_spans(run: str, start: int, known: list[tuple[int, int, str]], count_tokens: Callable[[str], int], parts: tuple[re.Pattern, ...] = PARTS) -> list[tuple[int, int, str]]:
-    """Spans of the run at ``start``, or else of its parts, that have few characters per token and overlap no known one."""
+def _joined(spans: list[tuple[int, int, str]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of what the spans cover, overlapping ones joined."""
+    starts, ends = [], []
+    for start, end, _ in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _random_spans(run: str, start: int, known: tuple[list[int], list[int]], count_tokens: Callable[[str], int], parts: tuple[re.Pattern, ...] = PARTS) -> list[tuple[int, int, str]]:
+    """Spans of the run at ``start``, or else of its parts, that have few characters per token and overlap nothing known."""
     if IDENTIFIER.fullmatch(run) or (HEX_ONLY.fullmatch(run) and len(run) in DIGEST_LENGTHS):
         return []
     end = start + len(run)
-    if not any(a < end and start < b for a, b, _ in known) and len(run) < MIN_CHARS_PER_TOKEN * count_tokens(run):
+    starts, ends = known
+    after = bisect_right(ends, start)
+    if (after == len(starts) or starts[after] >= end) and len(run) < MIN_CHARS_PER_TOKEN * count_tokens(run):
         return [(start, end, "random")]
     return [span for m in (parts[0].finditer(run) if parts else ()) for span in _random_spans(m[0], start + m.start(), known, count_tokens, parts[1:])]
 
@@ -77,7 +92,7 @@ def find_secrets(text: str, count_tokens: Callable[[str], int]) -> list[tuple[in
     if b"1" * 24 in data.translate(HEX_BYTES):
         found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if b"1" * 20 in data.translate(RUN_BYTES):
-        known = list(found)
+        known = _joined(found)
         for m in RANDOM_RUN.finditer(text):
             found += _random_spans(m[0], m.start(), known, count_tokens)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boletim.llm.numbering import running_total
+from boletim.llm.numbering import PARTS, running_total
 from boletim.llm.storage import Intermediates
 
 BLOCK_CHARS = 65_536
-#: Sources with a weight of their own; the rest share one, which bounds the schedule.
+#: Sources with slots of their own; the rest share some, which bounds the schedule.
 MAX_SOURCES = 256
 #: Exponent that flattens the sizes of sources into target weights.
 FLATTEN = 0.7
@@ -80,13 +80,28 @@ def default_weights(sizes: dict[str, int]) -> dict[str, int]:
     return {name: max(1, round(WEIGHT_UNITS * f / sum(flat.values()))) for name, f in flat.items()}
 
 
+def by_deadline(rest: DataFrame, flatten: float, store: Intermediates) -> tuple[DataFrame, Column]:
+    """Add ``due`` to documents of many small sources, and say which of ``PARTS`` parts of the order each is in.
+
+    A text is due when its source has had its share of what came before: the
+    characters ahead of it in its source over the source's weight.
+    """
+    named = rest.withColumn("name", F.coalesce("source", F.lit("")))
+    ahead = store.write(running_total(named, "name", "doc_id", "size", ["shuffle", "doc_id", "size"], store))
+    weights = ahead.groupBy("name").agg(F.pow(F.greatest(F.sum("size"), F.lit(1)), F.lit(flatten)).alias("weight"))
+    due = store.write(ahead.join(weights, "name").withColumn("due", F.col("before") / F.col("weight")).drop("name", "before", "weight"))
+    last = due.agg(F.max("due")).first()[0] or 0.0
+    return due, F.least(F.lit(PARTS - 1), F.floor(F.col("due") / (last or 1.0) * PARTS))
+
+
 def mixed_order(documents: DataFrame, weights: dict[str, int] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Place every document in the mixture: doc_id, source, block, slot, position.
 
     ``weights`` maps sources to positive whole numbers; without it they follow
     the flattened sizes.  Sources beyond the ``MAX_SOURCES`` largest, those
-    without a weight and NULL ones are mixed as one, with weight 1 if none is
-    given.  Sorting by slot, then position (characters ahead in the source),
+    without a weight and NULL ones share slots, with weight 1 if none is given;
+    among themselves they are mixed by deadline too, by their flattened sizes
+    or, where weights are given, by their sizes.  Sorting by slot, then position (characters ahead in the source),
     then doc_id gives the mixture.  Each document is placed once; a document
     longer than a block leaves its source's next slots empty.  Documents
     within a source are in random but repeatable order.  Rows with a repeated
@@ -100,7 +115,10 @@ def mixed_order(documents: DataFrame, weights: dict[str, int] | None = None, blo
     named = {row.source for row in largest.collect()} if weights is None else {s for s in weights if s != OTHERS}
     names = spark.createDataFrame([(n,) for n in sorted(named)], "source string").withColumn("own", F.col("source"))
     grouped = sized.join(F.broadcast(names), "source", "left").withColumn("stream", F.coalesce("own", F.lit(OTHERS))).drop("own")
-    placed = store.write(running_total(grouped, "stream", "doc_id", "size", ["shuffle", "doc_id", "size"], store).withColumn("block", F.floor(F.col("before") / block_chars)))
+    rest, part = by_deadline(grouped.where(F.col("stream") == OTHERS), FLATTEN if weights is None else 1.0, store)
+    numbered = running_total(grouped.where(F.col("stream") != OTHERS), "stream", "doc_id", "size", ["shuffle", "doc_id", "size"], store)
+    numbered = numbered.unionByName(running_total(rest, "stream", "doc_id", "size", ["due", "shuffle", "doc_id", "size"], store, part=part).drop("due"))
+    placed = store.write(numbered.withColumn("block", F.floor(F.col("before") / block_chars)))
     sizes = {r.stream: (r.last + 1, r.size) for r in placed.groupBy("stream").agg(F.max("block").alias("last"), F.sum("size").alias("size")).collect()}
     weights = weights or default_weights({s: size for s, (_, size) in sizes.items()})
     runs = phases({s: n for s, (n, _) in sizes.items()}, {s: weights.get(s, 1) for s in sizes})

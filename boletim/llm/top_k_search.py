@@ -21,15 +21,18 @@ from boletim.llm.storage import Intermediates
 STEPS = 256
 INDEX_BLOCK = 8192
 QUERY_BLOCK = 256
-#: Larger components could give scores beyond 64 bits.
-LARGEST = 2.0**20
+#: Quantised components from here on would overflow the arithmetic of an index block.
+TOO_LARGE = 2.0**61
 
 
 def quantised(rows: list) -> np.ndarray:
     """floor(256 x) of every component; shorter vectors are filled up with zeros."""
     out = np.zeros((len(rows), max(map(len, rows), default=0)), np.int64)
     for row, values in zip(out, rows):
-        row[: len(values)] = np.floor(STEPS * np.asarray(values, np.float64))
+        cells = np.floor(STEPS * np.asarray(values, np.float64))
+        if (np.abs(cells) >= TOO_LARGE).any():
+            raise OverflowError(f"a component of {np.abs(values).max()} gives scores beyond 64 bits")
+        row[: len(values)] = cells
     return out
 
 
@@ -51,7 +54,7 @@ class SlicedBlock:
         size, negative = np.abs(query), query < 0
         # A negative factor turns into a positive one of the digits' complement.
         slices = self.slices ^ np.where(negative, ~np.uint64(0), np.uint64(0))[:, None, None]
-        constant = int(query.sum()) * self.low - int(size[negative].sum()) * ((1 << self.digits) - 1)
+        constant = sum(query.tolist()) * self.low - sum(size[negative].tolist()) * ((1 << self.digits) - 1)
         columns: dict[int, list[np.ndarray]] = {}
         for bit in range(int(size.max(initial=0)).bit_length()):
             chosen = slices[(size >> bit) & 1 == 1]
@@ -103,9 +106,9 @@ def _search(k: int):
                 ids, query_ids = get("ids", np.int64), get("query_ids", np.int64)
                 if not len(ids) or not len(query_ids):
                     continue
-                block = SlicedBlock(get("cells", np.int32).reshape(len(ids), -1))
+                block = SlicedBlock(get("cells", np.int64).reshape(len(ids), -1))
                 found = []
-                for query_id, query in zip(query_ids.tolist(), get("query_cells", np.int32).reshape(len(query_ids), -1).astype(np.int64)):
+                for query_id, query in zip(query_ids.tolist(), get("query_cells", np.int64).reshape(len(query_ids), -1)):
                     own = int(np.searchsorted(ids, query_id))
                     own = own if own < len(ids) and ids[own] == query_id else None
                     found += [(query_id, int(ids[row]), score) for row, score in block.best(query, k, own)]
@@ -119,7 +122,7 @@ def _gather(ids: str, cells: str):
 
     def gather(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        values = quantised(table.column("embedding").to_pylist()).astype(np.int32)
+        values = quantised(table.column("embedding").to_pylist())
         return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), ids: [table.column("vec_id").to_numpy().astype(np.int64).tobytes()], cells: [values.tobytes()]})
 
     return gather
@@ -130,11 +133,12 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
 
     Both tables hold vec_id and embedding, an array of numbers.  Fewer rows
     come back where there are fewer vectors; ties go to the smaller vec_id.
-    Vectors that are NULL, or hold a NULL, non-finite or over-large component
-    (2^20), take no part.  Of a repeated vec_id one row counts.
+    Vectors that are NULL, or hold a NULL or non-finite component, take no
+    part.  Of a repeated vec_id one row counts.  A score beyond 64 bits is an
+    error.
     """
     store = Intermediates(vectors.sparkSession, "top-k-search")
-    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     clean = lambda table: table.where(F.col("embedding").isNotNull() & sound).select("vec_id", "embedding").dropDuplicates(["vec_id"])
 
     def blocks(table: DataFrame, size: int, ids: str, cells: str) -> tuple[DataFrame, int]:

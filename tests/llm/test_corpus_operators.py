@@ -8,6 +8,7 @@ import pytest
 from boletim.llm.hashing import hashes_by_text, shingle_hashes, word_hashes
 from boletim.llm.html_extraction import extract_articles
 from boletim.llm.near_duplicates import aligned_similarity, drop_near_duplicates, near_duplicate_classes
+from boletim.llm.page_blocks import page_blocks
 from boletim.llm.source_mixing import fair_schedule, mixed_order, phases
 from boletim.llm.top_k_search import exact_top_k
 
@@ -81,6 +82,18 @@ def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
     assert exact_top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_top_k_takes_large_components(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-(2**21), 2**21, (60, 5)).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").selectExpr("*", "0 AS block", "'x' AS ids")
+    cells = (256 * vectors).astype(int)
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in exact_top_k(table, table.where("vec_id < 4"), 3).collect()}
+    for query in range(4):
+        scores = cells @ cells[query]
+        order = sorted((i for i in range(60) if i != query), key=lambda i: (-scores[i], i))[:3]
+        assert [found[query, rank] for rank in (1, 2, 3)] == [(i, scores[i]) for i in order]
+
+
 def test_schedule_stays_within_one_block_of_the_target():
     weights = {"a": 7, "b": 5, "c": 3, "d": 1}
     slots = fair_schedule(weights)
@@ -103,6 +116,18 @@ def test_mixture_places_every_document_once(spark):
     assert mixed_order(documents.limit(0)).count() == 0
 
 
+def test_sources_that_share_slots_keep_their_weights(spark, monkeypatch):
+    monkeypatch.setattr("boletim.llm.source_mixing.MAX_SOURCES", 1)
+    sizes = {"big": 2000, "a": 800, "b": 100, None: 50}
+    rows = [(1000 * i + j, "x" * 100, source) for i, (source, n) in enumerate(sizes.items()) for j in range(n)]
+    placed = mixed_order(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=1000).collect()
+    assert len(placed) == len(rows)
+    shared = [r.source for r in sorted(placed, key=lambda r: (r.slot, r.position, r.doc_id)) if r.source != "big"]
+    share = (800**0.7 / (800**0.7 + 100**0.7 + 50**0.7), 100**0.7 / (800**0.7 + 100**0.7 + 50**0.7))
+    for end in (50, 100, 200):
+        assert abs(shared[:end].count("a") - end * share[0]) < 10 and abs(shared[:end].count("b") - end * share[1]) < 10
+
+
 @pytest.mark.parametrize("layout", ["semantic", "named"])
 def test_articles_are_told_from_the_rest_of_the_page(spark, layout):
     part = (lambda tag, name, inner: f"<{tag}>{inner}</{tag}>") if layout == "semantic" else (lambda tag, name, inner: f'<div class="{name}">{inner}</div>')
@@ -115,3 +140,8 @@ def test_articles_are_told_from_the_rest_of_the_page(spark, layout):
     expected = "A made-up title\n\nFirst paragraph & more, with a bold word.\n\nSecond paragraph, a little longer than the first one was."
     assert found[1].text == expected and found[1].n_chars == len(expected)
     assert [found[i].text for i in (2, 3, 4)] == ["", "", ""]
+
+
+def test_custom_elements_are_not_taken_for_skipped_ones():
+    page = "<body><title-card>A made-up card</title-card><p>First paragraph.<select-box>x</select-box></p><title>no</title><p>The rest of the page.</p></body>"
+    assert " ".join(block.text for block in page_blocks(page)) == "A made-up card First paragraph. x The rest of the page."

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
@@ -18,7 +19,7 @@ from boletim.llm.secret_scan import find_secrets, mask_secrets, scan_secrets, to
 from boletim.llm.source_mixing import mixed_order
 from boletim.llm.token_counts import count_tokens
 from boletim.llm.toxicity import held_out, score_toxicity
-from corpus_pipeline import mix_sources, pack_sequences
+from corpus_pipeline import hide_secrets, mix_sources, pack_sequences, run
 
 ODD_TEXTS = [
     None, "", " \t\n", "word", "a b a b a b a b", "line\nline\n\nline\r\nother", "#$% <|endoftext|> x y  z　end ", "é" * 300,
@@ -177,3 +178,46 @@ def test_language_evidence_decides_where_words_do_not(spark, odd):
     assert all(found[i].language == ("en" if i < 30 else "de") for i in range(60))
     assert found[60].language == "de" and found[61].language == "en" and 0 < found[62].probability <= 1
     assert identify_languages(from_documents(odd), texts.limit(0)).where("language = 'und'").count() == odd.count()
+
+
+def test_texts_with_thousands_of_secrets_take_time_in_proportion():
+    """The credentials are made up."""
+    with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as file:
+        count = token_counter(file.read())
+    draw = random.Random(9)
+    key = lambda: "".join(draw.choices(string.ascii_letters + string.digits, k=32))
+    pairs = [f"password={key()} and {key()}" for _ in range(10_000)]
+    started = time.process_time()
+    spans = find_secrets(" . ".join(pairs), count)
+    assert time.process_time() - started < 10
+    kinds = Counter(kind for *_, kind in spans)
+    assert kinds["assign"] == 10_000 and kinds["random"] > 9_900
+    taken = sorted(spans)
+    assert all(a[1] <= b[0] for a, b in zip(taken, taken[1:]))
+
+
+def test_a_language_with_one_text_can_be_found(spark):
+    rows = [(i, f"plain words of text number {i}", "en") for i in range(30)] + [(99, "sanoja toisella kielellä kirjoitettuna", "fi")]
+    languages, words = learn_words(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert languages == ["en", "fi"] and words.shape[0] == 2
+
+
+def test_the_whole_pipeline_on_odd_documents(spark, tmp_path):
+    """Ordinary documents come through all stages; junk, copies and secrets don't."""
+    draw = random.Random(10)
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(3000)]
+    text = lambda: " ".join(draw.choices(words, k=120))
+    first = text()
+    rows = [(i, text(), "en", "s", 7, 7) for i in range(20)] + [(100, first, "en", "s", 7, 7), (101, first, "en", None, 7, 7), (102, None, None, None, None, None), (103, "junk", "en", "s", 7, 7)]
+    rows += [(104, text() + " password=abcdef123456", "en", "t", 7, 7), (None, text(), "en", "t", 7, 7)]
+    schema = "doc_id long, text string, lang string, source string, slot int, position int"
+    for name, table in {"full": rows, "empty": []}.items():
+        spark.createDataFrame(table, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    pieces = run(spark, f"{tmp_path}/full")
+    assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {*range(20), 100, 104, None}
+    assert run(spark, f"{tmp_path}/empty").count() == 0
+    documents = spark.read.parquet(f"{tmp_path}/full/documents.parquet")
+    assert mix_sources(spark, documents, "").columns == documents.columns and mix_sources(spark, documents, "").count() == len(rows)
+    hidden = {r.doc_id: r.text for r in hide_secrets(spark, documents, "").collect()}
+    assert "abcdef123456" not in hidden[104] and hidden[100] == first and hidden[102] is None
