@@ -22,30 +22,42 @@ from boletim.session import checkpoint_root
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    kept = apply_quality_rules(docs, read_table(spark, sf_dir, "labels")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop the documents that the quality rules reject.
+
+    A NULL text has no words and is rejected.  Documents without a doc_id
+    can't be looked up and stay; of an empty table nothing is left to drop.
+    """
+    rejected = apply_quality_rules(docs, read_table(spark, sf_dir, "labels")).where("NOT kept").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class."""
+    """Keep one document of each near-duplicate class, the one with the smallest doc_id; those without text or doc_id stay."""
     return drop_near_duplicates(docs).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets in the texts; every document stays."""
+    """Mask secrets in the texts; every document stays, and a NULL text stays NULL."""
     masked = mask_secrets(docs, tokenizer_file(BYTE_RANKS))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of the mixture of sources."""
-    places = mixed_order(docs).select("doc_id", "slot", "position").dropDuplicates(["doc_id"])
-    return docs.join(places, "doc_id").orderBy("slot", "position", "doc_id").select(docs.columns)
+    """Put the documents in the order of the mixture of sources.
+
+    Every document stays; ties are in the order of doc_id, and documents with
+    the same one stand together.
+    """
+    places = mixed_order(docs).dropDuplicates(["doc_id"])
+    placed = docs.alias("d").join(places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left")
+    return placed.orderBy("p.slot", "p.position", "d.doc_id").select("d.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into training sequences, token ids included; those of equal length keep the order of the mixture."""
+    """Cut the documents into training sequences, token ids included; those of equal length keep the order of the mixture.
+
+    A document without text is only its end mark.
+    """
     return packed_pieces(docs, tokenizer_file(WORD_TOKENIZER), with_ids=True, in_order=True)
 
 
