@@ -2,9 +2,8 @@
 
 Increments carry an id.  Every store remembers which increment each row came
 from, so applying an increment again replaces its own rows instead of adding
-them twice.  Rebuilt parts are materialised in the shared checkpoint folder
-before they overwrite their store, so a store is never read and overwritten in
-the same job, and a lost executor recomputes from the checkpoint.
+them twice.  Stores are updated in one step: a stop midway loses nothing, and
+results that someone still holds stay readable.
 """
 
 from __future__ import annotations
@@ -17,18 +16,10 @@ from boletim.plans import outcomes as out
 from boletim.plans.anomalies import ATTENDANCE_KEY
 from boletim.plans.staging import stage
 from boletim.session import cut_lineage
+from boletim.sources.pieces import PieceTable
 
-INCREMENT = "incremento"
-
-
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(path)
-    except Exception as exc:  # an absent store is an empty one
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+#: Parts into which stores of student-class pairs are dealt.
+BUCKETS = 64
 
 
 # ---------------------------------------------------------------- attendance by month
@@ -37,33 +28,15 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 def load_attendance_increment(spark: SparkSession, raw_increment: DataFrame, increment_id: str, table_path: str) -> DataFrame:
     """Stage an increment of raw attendance into a table partitioned by month.
 
-    Only the months the increment touches are rewritten (dynamic partition
-    overwrite); each is rebuilt from the rows it already holds from other
-    increments plus this increment's rows.  Returns mes and linhas per month
-    held in the table.
+    The increment's rows are added to the months they belong to and replace
+    those of an earlier run of the same increment; nothing else is read or
+    written.  Returns mes and linhas per month held in the table.
     """
-    new = stage(raw_increment, "frequencia").withColumn("mes", month_start("data_inicio")).withColumn(
-        INCREMENT, F.lit(increment_id)
-    )
-    held = _read_or_none(spark, table_path, new.schema)
-    if held is not None:
-        new = cut_lineage(new)
-        # The calendar bounds this list; as literals the months prune the folders that are read.
-        months = [row.mes for row in new.select("mes").distinct().collect()]
-        touched = F.col("mes").isin([m for m in months if m is not None])
-        if None in months:
-            touched = touched | F.col("mes").isNull()
-        new = new.unionByName(held.where(touched & (F.col(INCREMENT) != F.lit(increment_id))))
-    rebuilt = cut_lineage(new)
-    (
-        # Rows of a month come together, in as many files as their size asks for.
-        rebuilt.hint("rebalance", "mes")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("mes")
-        .parquet(table_path)
-    )
-    return spark.read.schema(new.schema).parquet(table_path).groupBy("mes").agg(F.count(F.lit(1)).alias("linhas"))
+    rows = stage(raw_increment, "frequencia").withColumn("mes", month_start("data_inicio"))
+    table = PieceTable(spark, table_path)
+    month = F.coalesce(F.date_format("mes", "yyyy-MM"), F.lit("sem-data"))
+    table.update(rows, month, increment_id, lambda piece: piece.source == increment_id)
+    return table.read(rows.schema).groupBy("mes").agg(F.count(F.lit(1)).alias("linhas"))
 
 
 # ---------------------------------------------------------------- corrections
@@ -103,22 +76,25 @@ def refresh_outcomes(
     """Merge an increment of raw assessments into stored outcomes.
 
     The increment's staged rows replace its earlier copy in the store of
-    received assessments; the student-class pairs it touches are recomputed
-    from all rows received for them and replace their stored outcomes (pairs
-    that no longer qualify disappear); other pairs keep their rows.  Received
-    rows are only ever added, one partition per increment, so outcomes lost by
-    a stop midway are computed again from them.
-    Returns the stored outcomes.
+    received assessments.  The student-class pairs of either copy are
+    recomputed from all rows received for them and replace their stored
+    outcomes (pairs that no longer qualify disappear); other pairs keep their
+    rows.  Both stores are dealt into buckets of pairs, and only buckets that
+    the increment touches are read and written.  After a stop midway, applying
+    the increment again completes it.  Returns the stored outcomes.
     """
     keys = list(out.KEYS)
-    new = stage(raw_increment, "avaliacao").withColumn(INCREMENT, F.lit(increment_id))
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(INCREMENT).parquet(received_path)
-    received = spark.read.schema(new.schema).parquet(received_path)
-    touched = received.where(F.col(INCREMENT) == F.lit(increment_id)).select(*keys).distinct()
-    stored = _read_or_none(spark, outcomes_path)
-    rows = received if stored is None else received.join(touched, keys, "left_semi")
-    recomputed = out.student_outcomes(rows, students, enrolments)
-    merged = recomputed if stored is None else stored.join(touched, keys, "left_anti").unionByName(recomputed)
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").parquet(outcomes_path)
-    return spark.read.parquet(outcomes_path)
+    bucket = F.lpad(F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string"), 3, "0")
+    received, stored = PieceTable(spark, received_path), PieceTable(spark, outcomes_path)
+    new = stage(raw_increment, "avaliacao")
+    earlier = received.read(new.schema, lambda piece: piece.source == increment_id).select(*keys)
+    received.update(new, bucket, increment_id, lambda piece: piece.source == increment_id)
+    arrived = received.read(new.schema, lambda piece: piece.source == increment_id).select(*keys)
+    touched = cut_lineage(arrived.unionByName(earlier).distinct().withColumn("bucket", bucket))
+    buckets = {row.bucket for row in touched.select("bucket").distinct().collect()}
+    inside = lambda piece: piece.part in buckets
+    pairs = touched.select(*keys)
+    recomputed = out.student_outcomes(received.read(new.schema, inside).join(pairs, keys, "left_semi"), students, enrolments)
+    kept = stored.read(recomputed.schema, inside).join(pairs, keys, "left_anti")
+    stored.update(kept.unionByName(recomputed), bucket, "", inside)
+    return stored.read(recomputed.schema)

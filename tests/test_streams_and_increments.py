@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from boletim import jobs
-from boletim.plans import attendance as att
 from boletim.plans import incremental as inc
 from boletim.plans import outcomes as out
 from boletim.plans.anomalies import attendance_reasons, split_quarantine, with_attendance_orphan_flags
+from boletim.operators.profiling import QUARTILE_LABELS
+from boletim.plans.staging import stage
+from boletim.sources.pieces import PieceTable
 from boletim.sources.raw import read_raw
 from boletim.streaming import jobs as sj
 from tests.helpers import assert_same_rows, rows_of
@@ -155,7 +158,60 @@ def test_latest_rate_wins(spark):
     assert got == {(1, 70.0, 3), (2, 10.0, 1)}
 
 
-def test_attendance_summary_feeds_quartile_bands(spark, source):
-    summary = att.student_attendance_summary(jobs.staged(spark, source, "frequencia"))
-    bands = att.pass_rates_by_attendance_quartile(jobs.outcomes_from(spark, source), summary)
-    assert 1 <= bands.count() <= 4
+def test_held_results_survive_a_rerun_and_a_stop_changes_nothing(spark, source):
+    tmp = tempfile.mkdtemp(prefix="inc-")
+    raw = read_raw(spark, source, "avaliacao")
+    students, enrolments = jobs.staged(spark, source, "aluno"), jobs.staged(spark, source, "turma")
+    apply = lambda rows, name: inc.refresh_outcomes(spark, rows, name, f"{tmp}/recebidas", f"{tmp}/resultados", students, enrolments)
+    held = apply(raw, "tudo")
+    expected = rows_of(jobs.outcomes_from(spark, source))
+    # The same increment arrives again with fewer rows: pairs that only the first copy had disappear.
+    fewer = raw.where("id_turma % 2 = 0")
+    again = apply(fewer, "tudo")
+    assert_same_rows(rows_of(held), expected)
+    left = out.student_outcomes(stage(fewer, "avaliacao"), students, enrolments)
+    assert_same_rows(rows_of(again), rows_of(left))
+    # Rows and a list of pieces that a stopped run left behind are not part of the table.
+    os.makedirs(f"{tmp}/resultados/versions/0000000009/_temporary")
+    shutil.copytree(f"{tmp}/resultados/rows", f"{tmp}/resultados/rows/stopped")
+    assert_same_rows(rows_of(PieceTable(spark, f"{tmp}/resultados").read(again.schema)), rows_of(left))
+    assert_same_rows(rows_of(apply(raw, "tudo")), expected)
+
+
+def test_an_increment_writes_only_the_buckets_it_touches(spark, source):
+    tmp = tempfile.mkdtemp(prefix="inc-")
+    raw = read_raw(spark, source, "avaliacao")
+    students, enrolments = jobs.staged(spark, source, "aluno"), jobs.staged(spark, source, "turma")
+    apply = lambda rows, name: inc.refresh_outcomes(spark, rows, name, f"{tmp}/recebidas", f"{tmp}/resultados", students, enrolments)
+    apply(raw, "tudo")
+    before = set(PieceTable(spark, f"{tmp}/resultados").pieces())
+    one = raw.where("id_aluno IS NOT NULL").orderBy("id_aluno").limit(1)
+    apply(one, "uma")
+    assert len(before - set(PieceTable(spark, f"{tmp}/resultados").pieces())) <= 1
+
+
+def test_pass_rates_by_attendance_quartile_and_school_equal_pandas(spark, source):
+    outcomes = jobs.outcomes_from(spark, source)
+    attendance = jobs.staged(spark, source, "frequencia")
+    means = attendance.where("id_aluno IS NOT NULL AND id_turma IS NOT NULL").groupBy("id_aluno", "id_turma").agg(
+        F.avg(F.when(F.col("frequencia").between(0, 100), F.col("frequencia"))).alias("media")
+    )
+    joined = outcomes.join(means.where("media IS NOT NULL"), ["id_aluno", "id_turma"]).toPandas()
+    cuts = joined.media.quantile([0.25, 0.5, 0.75]).tolist()
+    joined["faixa"] = [QUARTILE_LABELS[sum(m > cut for cut in cuts)] for m in joined.media]
+    expected = joined.groupby("faixa").agg(n=("media", "size"), passed=("resultado_matematica", lambda r: (r == "Aprovado").sum()))
+    found = {r.faixa_frequencia: r for r in jobs.pass_rates_by_attendance_quartile(spark, source).collect()}
+    assert set(found) == set(expected.index)
+    for name, row in expected.iterrows():
+        assert found[name].total_alunos == row.n and abs(float(found[name].pct_alunos_aprovados_matematica) - 100 * row.passed / row.n) <= 0.0051
+
+    links = attendance.select("id_aluno", "id_turma", "id_escola").dropna().distinct()
+    linked = outcomes.join(links, ["id_aluno", "id_turma"]).toPandas()
+    assert {r.id_escola: r.total_alunos for r in jobs.pass_rates_by_school(spark, source).collect()} == linked.groupby("id_escola").size().to_dict()
+    levels = outcomes.toPandas()
+    rollup = {(r.nivel, r.faixa_etaria, r.bairro): r.total_alunos for r in jobs.pass_rates_rollup(spark, source).collect()}
+    assert rollup["total", None, None] == len(levels)
+    for band, n in levels.groupby("faixa_etaria").size().items():
+        assert rollup["faixa", band, None] == n
+    for (band, place), n in levels.groupby(["faixa_etaria", "bairro"]).size().items():
+        assert rollup["faixa_bairro", band, place] == n
