@@ -18,7 +18,9 @@ from boletim.plans import anomalies as an
 from boletim.plans import attendance as att
 from boletim.plans import exploration as ex
 from boletim.plans import incremental as inc
+from boletim.plans import population as pop
 from boletim.plans import refresh as rf
+from boletim.plans import risk
 from boletim.streaming import jobs as sj
 from boletim.plans import checks as chk
 from boletim.plans import outcomes as out
@@ -32,6 +34,7 @@ from boletim.sources.warehouse import Warehouse
 
 AGE_MART = "mart_resultado_por_faixa_etaria"
 NEIGHBOURHOOD_MART = "mart_resultado_por_bairro"
+RISK_WEIGHTS = "pesos_risco_reprovacao"
 
 
 def staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -102,6 +105,24 @@ def outcomes_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.outcomes_by_term(staged(spark, data_dir, "avaliacao"), outcomes_from(spark, data_dir))
 
 
+def school_results_given_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return out.school_results_given_intake(outcomes_from(spark, data_dir), staged(spark, data_dir, "frequencia"))
+
+
+def failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the risk of failing the last term; the weights replace models.pesos_risco_reprovacao, for ``score_failures``."""
+    grades = risk.term_grades(staged(spark, data_dir, "avaliacao"), outcomes_from(spark, data_dir))
+    rows = cut_lineage(risk.labelled(grades))
+    weights = Warehouse(spark).replace_table(risk.learn_weights(rows), "models", RISK_WEIGHTS)
+    return risk.failure_risk(rows, weights)
+
+
+def score_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the students of a new extract by the weights that ``failure_risk`` stored, without learning anew."""
+    grades = risk.term_grades(staged(spark, data_dir, "avaliacao"), outcomes_from(spark, data_dir))
+    return risk.score_failures(grades, Warehouse(spark).table("models", RISK_WEIGHTS))
+
+
 def pass_rates_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.pass_rates_rollup(outcomes_from(spark, data_dir))
 
@@ -114,6 +135,18 @@ def student_class_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy("id_aluno", "id_turma")
 
 
+# ---------------------------------------------------------------- students and places
+
+
+def home_to_school_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = staged_all(spark, data_dir, ("aluno", "frequencia", "escola"))
+    return pop.home_to_school_flows(s["stg_aluno"], s["stg_frequencia"], s["stg_escola"])
+
+
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pop.reidentification_risk(staged(spark, data_dir, "aluno"), staged(spark, data_dir, "frequencia"))
+
+
 # ---------------------------------------------------------------- data checks
 
 
@@ -135,11 +168,11 @@ check_report_avaliacao = _check_job("stg_avaliacao", "avaliacao", ("aluno", "tur
 
 
 def mart_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both marts over one outcome plan; Spark reuses its shared exchanges within a query."""
-    outcomes = outcomes_from(spark, data_dir)
+    """Both marts, stored because each check reads them again; outcomes are computed once for both."""
+    outcomes = cut_lineage(outcomes_from(spark, data_dir))
     return {
-        AGE_MART: out.pass_rates_by_age_band(outcomes),
-        NEIGHBOURHOOD_MART: out.pass_rates_by_neighbourhood(outcomes),
+        AGE_MART: cut_lineage(out.pass_rates_by_age_band(outcomes)),
+        NEIGHBOURHOOD_MART: cut_lineage(out.pass_rates_by_neighbourhood(outcomes)),
     }
 
 
@@ -389,7 +422,7 @@ def top_neighbourhoods_by_outcomes(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes = outcomes_from(spark, data_dir)
+    outcomes = cut_lineage(outcomes_from(spark, data_dir))
     return out.mart_reconciliation(
         outcomes,
         {AGE_MART: out.pass_rates_by_age_band(outcomes), NEIGHBOURHOOD_MART: out.pass_rates_by_neighbourhood(outcomes)},

@@ -10,12 +10,15 @@ Not-null and unique-combination checks pass up to 10 violations, warn up to
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions import flag
 from boletim.operators.quality import Check, check_report, failing_rows
 from boletim.plans.staging import AGE_BANDS, CORE_SUBJECTS, STAGING_TABLES, SUBJECT_NAMES
+from boletim.session import cut_lineage
 
 WARN_AFTER = 10
 ERROR_AFTER = 1000
@@ -79,9 +82,10 @@ ENROLMENT_CHECKS = [
     accepted_values("ano", [SCHOOL_YEAR]),
     relationship("id_aluno", "stg_aluno"),
 ]
+REPEATED_RECORDS = unique_combination(*ATTENDANCE_COLUMNS)
 ATTENDANCE_CHECKS = [
     *[not_null(c) for c in ATTENDANCE_COLUMNS],
-    unique_combination(*ATTENDANCE_COLUMNS),
+    REPEATED_RECORDS,
     accepted_values("disciplina", SUBJECT_NAMES),
     accepted_range("frequencia", 0, 100),
     relationship("id_escola", "stg_escola"),
@@ -222,18 +226,38 @@ def period_checks_report(attendance: DataFrame, enrolments: DataFrame) -> DataFr
     return out
 
 
+def student_periods(attendance: DataFrame) -> DataFrame:
+    """Distinct periods of each student and class, with how many different records of theirs occur more than once."""
+    records = attendance.groupBy(*ATTENDANCE_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
+    return records.groupBy("id_aluno", "id_turma", "data_inicio", "data_fim").agg(F.count_if(F.col("copias") > 1).alias("registros_repetidos"))
+
+
+def repeated_records_report(periods: DataFrame) -> DataFrame:
+    """The check of attendance for repeated records, from ``student_periods``."""
+    repeated = periods.agg(F.coalesce(F.sum("registros_repetidos"), F.lit(0)).alias("violacoes"))
+    return repeated.select(
+        F.lit(REPEATED_RECORDS.kind).alias("verificacao"),
+        F.lit(REPEATED_RECORDS.label).alias("colunas"),
+        "violacoes",
+        REPEATED_RECORDS.grade(F.col("violacoes")).alias("estado"),
+    )
+
+
 def quality_report(staged: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
     """All 85 checks: one row per check with modelo, verificacao, colunas, violacoes, estado.
 
     ``staged`` maps stg_* names to staged relations and ``marts`` the two mart
-    names to their DataFrames.
+    names to their DataFrames.  Attendance, the largest, is read twice: for the
+    checks on its rows, and for a stored table of its periods that answers the
+    rest.
     """
     relations = {**staged, **marts}
-    out = None
+    periods = cut_lineage(student_periods(staged["stg_frequencia"]))
+    reports = []
     for model, checks in CONTRACT.items():
-        rep = check_report(relations[model], checks, staged).select(F.lit(model).alias("modelo"), "*")
-        out = rep if out is None else out.unionByName(rep)
-    periods = period_checks_report(staged["stg_frequencia"], staged["stg_turma"]).select(
-        F.lit("stg_frequencia").alias("modelo"), "*"
-    )
-    return out.unionByName(periods)
+        if model == "stg_frequencia":
+            checks = [c for c in checks if c != REPEATED_RECORDS]
+        reports.append((model, check_report(relations[model], checks, staged)))
+    reports.append(("stg_frequencia", repeated_records_report(periods)))
+    reports.append(("stg_frequencia", period_checks_report(periods, staged["stg_turma"])))
+    return reduce(DataFrame.unionByName, [report.select(F.lit(model).alias("modelo"), "*") for model, report in reports])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.functions import round_decimal, safe_percent
@@ -99,6 +99,37 @@ def pass_rates_by_school_neighbourhood(outcomes: DataFrame, attendance: DataFram
     return pass_rates(outcomes.drop("bairro").join(links, list(KEYS)), ["bairro"])
 
 
+def school_results_given_intake(outcomes: DataFrame, attendance: DataFrame, subjects: Sequence[str] = CORE_SUBJECTS) -> DataFrame:
+    """Passes per school and subject beside those its students' age bands and neighbourhoods suggest.
+
+    ``esperados`` adds up, over the school's outcomes, the share of passes among
+    all outcomes of the same age band and neighbourhood.  An outcome counts in
+    every school its student and class attended, but once in those shares: one
+    of its schools is marked, and only marked rows enter them.
+    """
+    links = require_values(attendance, [*KEYS, "id_escola"]).groupBy(*KEYS).agg(F.collect_set("id_escola").alias("escolas"))
+    linked = outcomes.join(links, list(KEYS), "left").select("*", F.posexplode_outer("escolas").alias("posicao", "id_escola"))
+    marked = F.coalesce(F.col("posicao"), F.lit(0)) == 0
+    passed = {s: F.col(result_column(s)) == PASS for s in subjects}
+    cells = linked.groupBy("faixa_etaria", "bairro", "id_escola").agg(
+        F.count(F.lit(1)).alias("alunos"),
+        F.count_if(marked).alias("marcados"),
+        *[F.count_if(p).alias(f"aprovados_{s}") for s, p in passed.items()],
+        *[F.count_if(p & marked).alias(f"marcados_{s}") for s, p in passed.items()],
+    )
+    intake = Window.partitionBy("faixa_etaria", "bairro")
+    share = lambda s: F.sum(f"marcados_{s}").over(intake) / F.sum("marcados").over(intake)
+    expected = cells.select("*", *[(F.col("alunos") * share(s)).alias(f"esperados_{s}") for s in subjects])
+    schools = expected.where(F.col("id_escola").isNotNull()).groupBy("id_escola").agg(
+        F.sum("alunos").alias("total_alunos"),
+        *[F.sum(f"{kind}_{s}").alias(f"{kind}_{s}") for s in subjects for kind in ("aprovados", "esperados")],
+    )
+    rows = [F.struct(F.lit(s).alias("disciplina"), F.col(f"aprovados_{s}").alias("aprovados"), F.col(f"esperados_{s}").alias("esperados")) for s in subjects]
+    return schools.select("id_escola", "total_alunos", F.inline(F.array(*rows))).select(
+        "id_escola", "disciplina", "total_alunos", "aprovados", "esperados", (F.col("aprovados") / F.nullif("esperados", F.lit(0.0))).alias("razao")
+    )
+
+
 def outcomes_by_term(assessments: DataFrame, outcomes: DataFrame, subjects: Sequence[str] = CORE_SUBJECTS, cutoff: float = 5.0) -> DataFrame:
     """Pass or fail per subject for each student, class and term, for the pairs that have an outcome."""
     keys = [*KEYS, "bimestre"]

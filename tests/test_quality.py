@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from boletim import jobs
 from boletim.operators.quality import Check, check_report
 from boletim.plans.checks import accepted_range, not_null, unique, unique_combination
 
@@ -31,3 +32,14 @@ def test_relationship_skips_null_keys(spark):
     parent = spark.createDataFrame([(1,), (None,)], "k bigint")
     check = Check("relationship", ("k",), parent="p", parent_column="k")
     assert check_report(child, [check], {"p": parent}).first().violacoes == 2
+
+
+def test_quality_report_reads_attendance_twice(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    report = jobs.quality_report(spark, folder)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    # Once here, and once for the stored periods.
+    assert sum("Relation [" in line and "data_inicio" in line for line in plan.splitlines()) == 1
+    rows = [tuple(r)[1:] for r in report.where("modelo = 'stg_frequencia'").collect()]
+    assert len(rows) == 18 and report.count() == 85
+    assert set(map(tuple, jobs.check_report_frequencia(spark, folder).collect())) <= set(rows)
