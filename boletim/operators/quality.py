@@ -29,6 +29,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boletim.session import lookup
+
 ROW_LEVEL = ("not_null", "accepted_range", "expression")
 
 
@@ -86,7 +88,8 @@ class Check:
             )
         if self.kind == "unique_combination":
             return (
-                df.groupBy(*self.columns)
+                split_repeated(df, self.columns)[1]
+                .groupBy(*self.columns)
                 .agg(F.count(F.lit(1)).alias("ocorrencias"))
                 .where(F.col("ocorrencias") > 1)
             )
@@ -130,27 +133,54 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
 def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
     """``child`` with a boolean column ``name``: true when its non-NULL key has no parent.
 
-    One parent may own a large part of the child rows.  They are dealt over
-    ``SALTS`` tasks by a hash of the row, and every parent key goes to each.
+    The keys without a parent are found first, among the distinct keys of both
+    sides.  As a rule they are few and go to every executor, so the child rows
+    stay where they are.  Otherwise the rows are joined to the parent's keys.
+    One parent may own a large part of them, so they are dealt over ``SALTS``
+    tasks by a hash of the row, and every parent key goes to each.
     """
     key, hit, salt = f"__key_{name}", f"__hit_{name}", f"__salt_{name}"
     distinct = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(key)).distinct()
+    used = child.where(F.col(column).isNotNull()).select(F.col(column).alias(key)).distinct()
+    missing = lookup(used.join(distinct, key, "left_anti"))
+    if missing is not None:
+        return child.join(missing, F.col(column) == F.col(key), "left").withColumn(name, F.col(key).isNotNull()).drop(key)
     keys = distinct.select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias(salt), F.lit(True).alias(hit))
     dealt = F.pmod(F.xxhash64(*child.columns), F.lit(SALTS))
     joined = child.join(keys, (F.col(column) == F.col(key)) & (dealt == F.col(salt)), "left")
     return joined.withColumn(name, F.col(column).isNotNull() & F.col(hit).isNull()).drop(key, hit, salt)
 
 
+def split_repeated(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+    """Rows whose values in ``columns`` surely occur once, and all other rows.
+
+    Only hashes of the values are shuffled.  Those that occur more than once go
+    to every executor and split the rows where they are.  Different values may
+    share a hash, so the second part has to be compared by the values.  If too
+    many values are repeated, the first part is None and the second is ``df``.
+    """
+    mark = "__mark"
+    marked = df.withColumn(mark, F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
+    # Nearly all hashes differ: counting them before the shuffle would only take memory.
+    counts = marked.select(mark).repartition(mark).groupBy(mark).agg(F.count(F.lit(1)).alias("__n"))
+    shared = lookup(counts.where("__n > 1").select(mark))
+    if shared is None:
+        return None, df
+    return marked.join(shared, mark, "left_anti").drop(mark), marked.join(shared, mark, "left_semi").drop(mark)
+
+
 def repeated_flag(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """``df`` with a boolean column ``name``: true on every row whose values in ``columns`` occur in two or more rows.
 
     NULLs count as equal.  Only repeated combinations are joined back, one row each.
     """
+    once, rest = split_repeated(df, columns) if len(columns) > 1 else (None, df)
     keys = {c: f"__{name}_{i}" for i, c in enumerate(columns)}
-    repeated = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
+    repeated = rest.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
     repeated = repeated.select(*[F.col(c).alias(key) for c, key in keys.items()], F.lit(True).alias(f"__{name}"))
     same = [F.col(c).eqNullSafe(F.col(key)) for c, key in keys.items()]
-    return df.join(repeated, same, "left").withColumn(name, F.col(f"__{name}").isNotNull()).drop(f"__{name}", *keys.values())
+    flagged = rest.join(repeated, same, "left").withColumn(name, F.col(f"__{name}").isNotNull()).drop(f"__{name}", *keys.values())
+    return flagged if once is None else once.withColumn(name, F.lit(False)).unionByName(flagged)
 
 
 def failing_rows(df: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
