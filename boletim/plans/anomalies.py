@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.functions import date_between, normalize_text
-from boletim.operators.quality import orphan_flag, orphans
+from boletim.operators.quality import orphan_flag, orphans, repeated_flag, split_repeated
 from boletim.plans.checks import ATTENDANCE_COLUMNS, GRADE_COLUMNS, YEAR_END, YEAR_START
 from boletim.plans.staging import AGE_BANDS, SUBJECT_NAMES, SUBJECTS
 
@@ -54,7 +54,8 @@ def orphan_assessment_rows(assessments: DataFrame, students: DataFrame, classes:
 def duplicate_attendance_rows(attendance: DataFrame) -> DataFrame:
     """Seven-column combinations held by two or more rows, with how often."""
     return (
-        attendance.groupBy(*ATTENDANCE_COLUMNS)
+        split_repeated(attendance, ATTENDANCE_COLUMNS)[1]
+        .groupBy(*ATTENDANCE_COLUMNS)
         .agg(F.count(F.lit(1)).alias("ocorrencias"))
         .where(F.col("ocorrencias") > 1)
     )
@@ -63,7 +64,8 @@ def duplicate_attendance_rows(attendance: DataFrame) -> DataFrame:
 def attendance_rate_conflicts(attendance: DataFrame) -> DataFrame:
     """Record keys sent with two or more distinct rates."""
     return (
-        attendance.groupBy(*ATTENDANCE_KEY)
+        split_repeated(attendance, ATTENDANCE_KEY)[1]
+        .groupBy(*ATTENDANCE_KEY)
         .agg(
             F.count(F.lit(1)).alias("linhas"),
             F.count_distinct("frequencia").alias("taxas"),
@@ -156,18 +158,12 @@ def _in_2000(c: str) -> Column:
 
 
 def attendance_check_flags(attendance: DataFrame, schools: DataFrame, students: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every staged attendance row with one pass/fail boolean per row-level check.
-
-    ``ok_unico`` needs the size of each row's seven-column group: a window over
-    the whole combination, so only rows of one combination meet in a task.
-    """
-    from pyspark.sql import Window
-
-    flagged = with_attendance_orphan_flags(attendance, schools, students, classes)
+    """Every staged attendance row with one pass/fail boolean per row-level check."""
+    flagged = repeated_flag(attendance, ATTENDANCE_COLUMNS, "repetida")
+    flagged = with_attendance_orphan_flags(flagged, schools, students, classes)
     no_null = F.lit(True)
     for c in ATTENDANCE_COLUMNS:
         no_null = no_null & F.col(c).isNotNull()
-    dup = F.count(F.lit(1)).over(Window.partitionBy(*ATTENDANCE_COLUMNS))
     return flagged.select(
         *ATTENDANCE_COLUMNS,
         no_null.alias("ok_nao_nulo"),
@@ -178,7 +174,7 @@ def attendance_check_flags(attendance: DataFrame, schools: DataFrame, students:
         (~F.col("escola_orfa")).alias("ok_escola"),
         (~F.col("aluno_orfa")).alias("ok_aluno"),
         (~F.col("turma_orfa")).alias("ok_turma"),
-        (dup == 1).alias("ok_unico"),
+        (~F.col("repetida")).alias("ok_unico"),
     )
 
 
