@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.functions import month_start
+from boletim.operators.quality import split_repeated
 from boletim.plans import outcomes as out
 from boletim.plans.anomalies import ATTENDANCE_KEY
 from boletim.plans.staging import stage
@@ -45,15 +46,26 @@ def load_attendance_increment(spark: SparkSession, raw_increment: DataFrame, inc
 def latest_rates(attendance: DataFrame, order_col: str) -> DataFrame:
     """One row per attendance record key with its latest rate.
 
-    ``order_col`` orders the arrivals; re-sent rows that come later win.  A
-    single aggregation (``max_by``) combines partial results map-side, so a
-    record sent many times is never gathered in one place.
+    ``order_col`` orders the arrivals; re-sent rows that come later win.
+    Records that were sent once are taken as they are.  For the others, an
+    aggregation (``max_by``) combines partial results map-side, so a record sent
+    many times is never gathered in one place.
     """
-    return attendance.groupBy(*ATTENDANCE_KEY).agg(
+    once, rest = split_repeated(attendance, ATTENDANCE_KEY)
+    latest = rest.groupBy(*ATTENDANCE_KEY).agg(
         F.max_by("frequencia", order_col).alias("frequencia"),
         F.count(F.lit(1)).alias("envios"),
         F.count_distinct("frequencia").alias("taxas"),
     )
+    if once is None:
+        return latest
+    single = once.select(
+        *ATTENDANCE_KEY,
+        "frequencia",
+        F.lit(1).cast("bigint").alias("envios"),
+        F.col("frequencia").isNotNull().cast("bigint").alias("taxas"),
+    )
+    return single.unionByName(latest)
 
 
 def arrival_order() -> Column:
