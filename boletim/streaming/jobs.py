@@ -19,9 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from boletim.functions import in_range_or_null, month_start
+from boletim.functions import hex_id, in_range_or_null, month_start
 from boletim.plans import anomalies as an
 from boletim.plans import outcomes as out
 from boletim.plans.checks import ATTENDANCE_COLUMNS
@@ -68,12 +68,22 @@ def stage_to_table(
 def dedupe_to_table(
     arrivals: DataFrame, sink_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append only the first arrival of each distinct staged attendance row."""
+    """Append only the first arrival of each distinct staged attendance row.
+
+    Ids that arrive as bytes stay bytes until the repeats are gone, which takes
+    half the room of their text in the shuffle and in the state.
+    """
     spark = arrivals.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    firsts = stage(arrivals, "frequencia").dropDuplicates(list(ATTENDANCE_COLUMNS))
-    writer = firsts.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint)
+    staged = stage(arrivals, "frequencia")
+    if isinstance(arrivals.schema["id_aluno"].dataType, BinaryType):
+        compact = staged.withColumn("id_aluno", F.unhex("id_aluno"))
+        firsts = compact.dropDuplicates(list(ATTENDANCE_COLUMNS)).withColumn("id_aluno", hex_id("id_aluno"))
+    else:
+        firsts = staged.dropDuplicates(list(ATTENDANCE_COLUMNS))
+    # Rows leave the state in no order, so only a strong codec makes their files small.
+    writer = firsts.writeStream.format("parquet").option("compression", "zstd").option("path", sink_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.outputMode("append").start()
 
@@ -90,23 +100,18 @@ def quarantine_to_tables(
 ) -> StreamingQuery:
     """Route each arriving attendance row to the clean table or to quarantine.
 
-    Parents are static tables joined to the stream (stream-static joins); each
-    batch is written to folders named by its batch id, so a replay after a
-    failure overwrites the same folders and no row lands twice.
+    Parents are static tables joined to each batch; the batch is written to
+    folders named by its id, so a replay after a failure overwrites the same
+    folders and no row lands twice.
     """
-    flagged = an.with_attendance_orphan_flags(stage(arrivals, "frequencia"), schools, students, classes)
-    judged = an.attendance_reasons(flagged)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            accepted, held = an.split_quarantine(batch)
-            accepted.write.mode("overwrite").parquet(f"{clean_path}/lote={batch_id}")
-            held.write.mode("overwrite").parquet(f"{quarantine_path}/lote={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = judged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        flagged = an.with_attendance_orphan_flags(batch, schools, students, classes)
+        accepted, held = an.split_quarantine(an.attendance_reasons(flagged))
+        accepted.write.mode("overwrite").parquet(f"{clean_path}/lote={batch_id}")
+        held.write.mode("overwrite").parquet(f"{quarantine_path}/lote={batch_id}")
+
+    writer = stage(arrivals, "frequencia").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
     return writer.start()
 
