@@ -16,6 +16,7 @@ from boletim.functions import safe_percent
 from boletim.operators.cleaning import dedupe_rows, drop_null_rows, impute_median, rename_columns
 from boletim.operators.metrics import top_k, value_shares
 from boletim.operators.profiling import QUARTILE_LABELS, profile_table, quartile_label
+from boletim.operators.quality import split_repeated
 from boletim.plans.staging import AGE_BANDS, SUBJECTS
 from boletim.session import cut_lineage
 
@@ -57,7 +58,9 @@ def attendance_by_subject(raw: DataFrame, subjects: Mapping[str, str] = SUBJECTS
     """
     english = [code for code, name in subjects.items() if name == "ingles"]
     code = F.col("disciplina").cast("string")
-    deduped = dedupe_rows(raw).where(code.isNotNull() & ~code.isin(english))
+    once, rest = split_repeated(raw, raw.columns)
+    rest = dedupe_rows(rest)
+    deduped = (rest if once is None else once.unionByName(rest)).where(code.isNotNull() & ~code.isin(english))
     recoded = F.coalesce(
         F.element_at(F.create_map(*[F.lit(x) for kv in subjects.items() if kv[1] != "ingles" for x in kv]), code),
         code,
