@@ -83,9 +83,10 @@ ENROLMENT_CHECKS = [
     accepted_values("ano", [SCHOOL_YEAR]),
     relationship("id_aluno", "stg_aluno"),
 ]
+REPEATED_RECORDS = unique_combination(*ATTENDANCE_COLUMNS)
 ATTENDANCE_CHECKS = [
     *[not_null(c) for c in ATTENDANCE_COLUMNS],
-    unique_combination(*ATTENDANCE_COLUMNS),
+    REPEATED_RECORDS,
     accepted_values("disciplina", SUBJECT_NAMES),
     accepted_range("frequencia", 0, 100),
     relationship("id_escola", "stg_escola"),
@@ -207,10 +208,9 @@ def failing_records(staged: dict[str, DataFrame]) -> DataFrame:
 
 def period_checks_report(attendance: DataFrame, enrolments: DataFrame) -> DataFrame:
     """The three period checks on attendance, graded like any other check."""
-    calendar = cut_lineage(attendance.select("data_inicio", "data_fim").distinct())
     parts = [
-        ("assert_data_inicio_data_fim", "data_inicio,data_fim", period_order_violations(calendar)),
-        ("assert_data_inicio_por_mes", "data_inicio,data_fim", period_sequence_violations(calendar)),
+        ("assert_data_inicio_data_fim", "data_inicio,data_fim", period_order_violations(attendance)),
+        ("assert_data_inicio_por_mes", "data_inicio,data_fim", period_sequence_violations(attendance)),
         (
             "assert_datas_coerentes_ano_turma",
             "id_aluno,id_turma,data_inicio,data_fim,ano",
@@ -229,13 +229,41 @@ def period_checks_report(attendance: DataFrame, enrolments: DataFrame) -> DataFr
     return out
 
 
+def student_periods(attendance: DataFrame) -> DataFrame:
+    """Distinct periods of each student and class, with how many different records of theirs occur more than once.
+
+    Attendance is shuffled once, by student and class, for both groupings.
+    """
+    records = attendance.repartition("id_aluno", "id_turma").groupBy(*ATTENDANCE_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
+    return records.groupBy("id_aluno", "id_turma", "data_inicio", "data_fim").agg(F.count_if(F.col("copias") > 1).alias("registros_repetidos"))
+
+
+def repeated_records_report(periods: DataFrame) -> DataFrame:
+    """The check of attendance for repeated records, from ``student_periods``."""
+    repeated = periods.agg(F.coalesce(F.sum("registros_repetidos"), F.lit(0)).alias("violacoes"))
+    return repeated.select(
+        F.lit(REPEATED_RECORDS.kind).alias("verificacao"),
+        F.lit(REPEATED_RECORDS.label).alias("colunas"),
+        "violacoes",
+        REPEATED_RECORDS.grade(F.col("violacoes")).alias("estado"),
+    )
+
+
 def quality_report(staged: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
     """All 85 checks: one row per check with modelo, verificacao, colunas, violacoes, estado.
 
     ``staged`` maps stg_* names to staged relations and ``marts`` the two mart
-    names to their DataFrames.
+    names to their DataFrames.  Attendance, the largest, is read twice: for the
+    checks on its rows, and for a stored table of its periods that answers the
+    rest.  Looking up keys without a parent reads the key columns besides.
     """
     relations = {**staged, **marts}
-    reports = [(model, check_report(relations[model], checks, staged)) for model, checks in CONTRACT.items()]
-    reports.append(("stg_frequencia", period_checks_report(staged["stg_frequencia"], staged["stg_turma"])))
+    periods = cut_lineage(student_periods(staged["stg_frequencia"]))
+    reports = []
+    for model, checks in CONTRACT.items():
+        if model == "stg_frequencia":
+            checks = [c for c in checks if c != REPEATED_RECORDS]
+        reports.append((model, check_report(relations[model], checks, staged)))
+    reports.append(("stg_frequencia", repeated_records_report(periods)))
+    reports.append(("stg_frequencia", period_checks_report(periods, staged["stg_turma"])))
     return reduce(DataFrame.unionByName, [report.select(F.lit(model).alias("modelo"), "*") for model, report in reports])
