@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.session import lookup
@@ -151,6 +151,17 @@ def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return joined.withColumn(name, F.col(column).isNotNull() & F.col(hit).isNull()).drop(key, hit, salt)
 
 
+def repeated_hashes(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Each hash of the values in ``columns`` that two or more rows share, once, as column ``name``.
+
+    Nearly all hashes differ, so a table of counts would hold them all, twice
+    over.  Sorted, they pass one by one, and the second of each is kept.
+    """
+    hashes = df.select(F.xxhash64(*[F.col(f"`{c}`") for c in columns]).alias(name)).repartition(name)
+    place = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    return hashes.withColumn("__place", place).where("__place = 2").select(name)
+
+
 def split_repeated(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
     """Rows whose values in ``columns`` surely occur once, and all other rows.
 
@@ -161,9 +172,7 @@ def split_repeated(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame | N
     """
     mark = "__mark"
     marked = df.withColumn(mark, F.xxhash64(*[F.col(f"`{c}`") for c in columns]))
-    # Nearly all hashes differ: counting them before the shuffle would only take memory.
-    counts = marked.select(mark).repartition(mark).groupBy(mark).agg(F.count(F.lit(1)).alias("__n"))
-    shared = lookup(counts.where("__n > 1").select(mark))
+    shared = lookup(repeated_hashes(df, columns, mark))
     if shared is None:
         return None, df
     return marked.join(shared, mark, "left_anti").drop(mark), marked.join(shared, mark, "left_semi").drop(mark)

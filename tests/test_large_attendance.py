@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from boletim import jobs, session
+from boletim.operators import quality
 from boletim.plans import anomalies as an
 from boletim.plans import attendance as att
 from boletim.plans import incremental as inc
@@ -37,6 +38,25 @@ def test_rows_stay_in_place_when_orphans_are_sought(spark, extract, no_small_tab
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
 
 
+@pytest.fixture
+def looked_up(monkeypatch):
+    """Plans of all tables that are looked up."""
+    plans, lookup = [], quality.lookup
+    monkeypatch.setattr(quality, "lookup", lambda df: plans.append(plan_of(df)) or lookup(df))
+    return plans
+
+
+def test_hashes_are_not_held_in_a_table_of_counts(spark, extract, looked_up):
+    jobs.duplicate_attendance_rows(spark, extract)
+    assert len(looked_up) == 1 and "HashAggregate" not in looked_up[0]
+
+
+def test_a_shared_hash_is_found_once(spark):
+    rows = spark.createDataFrame([(None, 1)] * 3 + [(2, 2)] * 2 + [(3, 3), (None, 4)], "a bigint, b bigint")
+    expected = rows.distinct().where("b < 3").selectExpr("xxhash64(a, b) AS h")
+    assert_same_rows(rows_of(quality.repeated_hashes(rows, ["a", "b"], "h")), rows_of(expected))
+
+
 #: Jobs that look up keys or repeated records.
 LOOKING_UP = [
     "orphan_attendance_rows",
