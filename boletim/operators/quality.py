@@ -130,6 +130,17 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     )
 
 
+def keys_without_parent(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
+    """The distinct non-NULL keys of ``child`` that ``parent`` lacks, as column ``name``.
+
+    Spark may move an anti join below the distinct, and then shuffle every
+    child row for it.  An outer join stays above, where each key is one row.
+    """
+    used = child.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
+    known = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias("__parent_key")).distinct()
+    return used.join(known, F.col(name) == F.col("__parent_key"), "left").where(F.col("__parent_key").isNull()).select(name)
+
+
 def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column: str, name: str) -> DataFrame:
     """``child`` with a boolean column ``name``: true when its non-NULL key has no parent.
 
@@ -140,11 +151,10 @@ def orphan_flag(child: DataFrame, column: str, parent: DataFrame, parent_column:
     tasks by a hash of the row, and every parent key goes to each.
     """
     key, hit, salt = f"__key_{name}", f"__hit_{name}", f"__salt_{name}"
-    distinct = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(key)).distinct()
-    used = child.where(F.col(column).isNotNull()).select(F.col(column).alias(key)).distinct()
-    missing = lookup(used.join(distinct, key, "left_anti"))
+    missing = lookup(keys_without_parent(child, column, parent, parent_column, key))
     if missing is not None:
         return child.join(missing, F.col(column) == F.col(key), "left").withColumn(name, F.col(key).isNotNull()).drop(key)
+    distinct = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias(key)).distinct()
     keys = distinct.select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias(salt), F.lit(True).alias(hit))
     dealt = F.pmod(F.xxhash64(*child.columns), F.lit(SALTS))
     joined = child.join(keys, (F.col(column) == F.col(key)) & (dealt == F.col(salt)), "left")

@@ -46,6 +46,12 @@ def looked_up(monkeypatch):
     return plans
 
 
+def test_keys_are_made_distinct_before_their_parents_are_sought(spark, extract, looked_up):
+    jobs.orphan_attendance_rows(spark, extract)
+    assert len(looked_up) == 3
+    assert all(-1 < plan.find("Join") < plan.find("HashAggregate") for plan in looked_up)
+
+
 def test_hashes_are_not_held_in_a_table_of_counts(spark, extract, looked_up):
     jobs.duplicate_attendance_rows(spark, extract)
     assert len(looked_up) == 1 and "HashAggregate" not in looked_up[0]
