@@ -188,6 +188,15 @@ def split_repeated(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame | N
     return marked.join(shared, mark, "left_anti").drop(mark), marked.join(shared, mark, "left_semi").drop(mark)
 
 
+def repeatable_flag(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """``df`` with a boolean column ``name``: false on rows whose values in ``columns`` surely occur once."""
+    key = f"__key_{name}"
+    shared = lookup(repeated_hashes(df, columns, key))
+    if shared is None:
+        return df.withColumn(name, F.lit(True))
+    return df.join(shared, F.xxhash64(*columns) == F.col(key), "left").withColumn(name, F.col(key).isNotNull()).drop(key)
+
+
 def repeated_flag(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """``df`` with a boolean column ``name``: true on every row whose values in ``columns`` occur in two or more rows.
 

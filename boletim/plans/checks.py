@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from boletim.functions import flag
 from boletim.operators.cleaning import require_values
-from boletim.operators.quality import Check, check_report, failing_rows
+from boletim.operators.quality import Check, check_report, failing_rows, repeatable_flag
 from boletim.plans.staging import AGE_BANDS, CORE_SUBJECTS, STAGING_TABLES, SUBJECT_NAMES
-from boletim.session import cut_lineage
+from boletim.session import cut_lineage, lookup
 
 WARN_AFTER = 10
 ERROR_AFTER = 1000
@@ -229,18 +229,35 @@ def period_checks_report(attendance: DataFrame, enrolments: DataFrame) -> DataFr
     return out
 
 
-def student_periods(attendance: DataFrame) -> DataFrame:
-    """Distinct periods of each student and class, with how many different records of theirs occur more than once.
+def class_years(enrolments: DataFrame) -> DataFrame:
+    """Each class with students, as ``turma``, and the year of all its enrolments, as ``ano_turma``: NULL if they differ or one lacks it."""
+    one_year = (F.count("ano") == F.count(F.lit(1))) & (F.min("ano") == F.max("ano"))
+    enrolled = require_values(enrolments, ["id_aluno", "id_turma"])
+    return enrolled.groupBy(F.col("id_turma").alias("turma")).agg(F.when(one_year, F.min("ano")).alias("ano_turma"))
 
-    Attendance is shuffled once, by student and class, for both groupings.
-    """
-    records = attendance.repartition("id_aluno", "id_turma").groupBy(*ATTENDANCE_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
-    return records.groupBy("id_aluno", "id_turma", "data_inicio", "data_fim").agg(F.count_if(F.col("copias") > 1).alias("registros_repetidos"))
 
+def condensed_attendance(attendance: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Attendance with equal rows counted, as ``copias``, after all that no check of repeats or periods needs is left out.
 
-def repeated_records_report(periods: DataFrame) -> DataFrame:
-    """The check of attendance for repeated records, from ``student_periods``."""
-    repeated = periods.agg(F.coalesce(F.sum("registros_repetidos"), F.lit(0)).alias("violacoes"))
+    Only rows that may be repeated, or whose dates may differ from the year of
+    an enrolment, are kept whole (``inteira``).  Of the others only the period
+    remains, so that they shrink to a few rows before anything is shuffled.
+    """
+    rows = repeatable_flag(attendance, ATTENDANCE_COLUMNS, "__repetivel")
+    years, other_year = lookup(class_years(enrolments)), F.lit(True)
+    if years is not None:
+        rows = rows.join(years, F.col("id_turma") == F.col("turma"), "left")
+        same = (F.year("data_inicio") == F.col("ano_turma")) & (F.year("data_fim") == F.col("ano_turma"))
+        other_year = F.col("turma").isNotNull() & ~F.coalesce(same, F.lit(False))
+    rows = rows.withColumn("inteira", F.col("__repetivel") | other_year)
+    period = ("data_inicio", "data_fim")
+    needed = [F.col(c) if c in period else F.when(F.col("inteira"), F.col(c)).alias(c) for c in ATTENDANCE_COLUMNS]
+    return rows.select("inteira", *needed).groupBy("inteira", *ATTENDANCE_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
+
+
+def repeated_records_report(condensed: DataFrame) -> DataFrame:
+    """The check of attendance for repeated records, from ``condensed_attendance``."""
+    repeated = condensed.agg(F.count_if(F.col("inteira") & (F.col("copias") > 1)).alias("violacoes"))
     return repeated.select(
         F.lit(REPEATED_RECORDS.kind).alias("verificacao"),
         F.lit(REPEATED_RECORDS.label).alias("colunas"),
@@ -255,15 +272,15 @@ def quality_report(staged: dict[str, DataFrame], marts: dict[str, DataFrame]) ->
     ``staged`` maps stg_* names to staged relations and ``marts`` the two mart
     names to their DataFrames.  Attendance, the largest, is read twice: for the
     checks on its rows, and for a stored table of its periods that answers the
-    rest.  Looking up keys without a parent reads the key columns besides.
+    rest.  Looking up repeated records and keys without a parent reads it besides.
     """
     relations = {**staged, **marts}
-    periods = cut_lineage(student_periods(staged["stg_frequencia"]))
+    condensed = cut_lineage(condensed_attendance(staged["stg_frequencia"], staged["stg_turma"]))
     reports = []
     for model, checks in CONTRACT.items():
         if model == "stg_frequencia":
             checks = [c for c in checks if c != REPEATED_RECORDS]
         reports.append((model, check_report(relations[model], checks, staged)))
-    reports.append(("stg_frequencia", repeated_records_report(periods)))
-    reports.append(("stg_frequencia", period_checks_report(periods, staged["stg_turma"])))
+    reports.append(("stg_frequencia", repeated_records_report(condensed)))
+    reports.append(("stg_frequencia", period_checks_report(condensed, staged["stg_turma"])))
     return reduce(DataFrame.unionByName, [report.select(F.lit(model).alias("modelo"), "*") for model, report in reports])

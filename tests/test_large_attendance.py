@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from boletim import jobs, session
 from boletim.operators import quality
 from boletim.plans import anomalies as an
 from boletim.plans import attendance as att
+from boletim.plans import checks as chk
 from boletim.plans import incremental as inc
 from tests import fixtures as fx
 from tests.helpers import assert_same_rows, rows_of
@@ -95,3 +97,26 @@ def test_only_repeated_records_are_grouped(spark, extract, no_small_tables, find
 def test_student_summary_shuffles_each_row_once(spark, extract, no_small_tables):
     plan = plan_of(att.student_attendance_summary(jobs.staged(spark, extract, "frequencia")))
     assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_quality_report_shuffles_few_rows_of_attendance(spark, data_root, monkeypatch):
+    stored, cut = [], chk.cut_lineage
+    monkeypatch.setattr(chk, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    jobs.quality_report(spark, f"{data_root}/sf0.001")
+    periods = jobs.staged(spark, f"{data_root}/sf0.001", "frequencia").select("id_aluno", "id_turma", "data_inicio", "data_fim").distinct()
+    assert len(stored) == 1 and 2 * stored[0].count() < periods.count()
+
+
+@pytest.mark.parametrize("most", [session.LOOKUP_BYTES, 0])
+def test_condensed_attendance_answers_the_period_checks(spark, monkeypatch, most):
+    monkeypatch.setattr(session, "LOOKUP_BYTES", most)
+    years = [(2000, 1, "a"), (2000, 1, "b"), (2000, 2, "a"), (2001, 2, "b"), (None, 3, "a"), (2000, 3, "b"), (2001, 4, "a"), (2000, None, "a"), (2000, 5, None)]
+    enrolments = spark.createDataFrame(years, "ano int, id_turma bigint, id_aluno string")
+    dates = [("2000-02-01", "2000-02-29"), ("2000-12-01", "2001-01-15"), ("2000-03-01", None), (None, None), ("2001-02-01", "2001-02-28")]
+    rows = [(1, who, group, *period, "ingles", 90.0) for who in ("a", "b", None) for group in (1, 2, 3, 4, 5, 6, None) for period in dates]
+    schema = "id_escola bigint, id_aluno string, id_turma bigint, data_inicio string, data_fim string, disciplina string, frequencia double"
+    attendance = spark.createDataFrame(rows + rows[::7] + rows[::14], schema).withColumns({c: F.col(c).cast("date") for c in ("data_inicio", "data_fim")})
+    condensed = chk.condensed_attendance(attendance, enrolments)
+    assert chk.repeated_records_report(condensed).first().violacoes == len(rows[::7])
+    assert_same_rows(rows_of(chk.year_coherence_violations(condensed, enrolments)), rows_of(chk.year_coherence_violations(attendance, enrolments)))
+    assert_same_rows(rows_of(chk.period_checks_report(condensed, enrolments)), rows_of(chk.period_checks_report(attendance, enrolments)))
