@@ -4,31 +4,34 @@ Raw files arrive in a folder; each job reads them with the file stream source
 (schema fixed up front), stages rows exactly as the batch staging models do,
 and writes with a checkpoint location, so a restart resumes from recorded
 progress.  Sinks are exactly-once: the file sink commits through its own log,
-and ``foreachBatch`` writers either overwrite a whole result or write each
-batch to a folder named by its batch id, so a replayed batch replaces itself.
+and ``foreachBatch`` writers overwrite a whole result, write each batch to a
+folder named by its batch id, so a replayed batch replaces itself, or append
+only rows that the table lacks.
 Writers drain what has arrived and stop (available-now) unless given a
-processing-time ``interval``, for a long-running stream.  State that grows with the data (seen rows for deduplication) lives in the
-RocksDB state store, which keeps it on local disk and in the checkpoint rather
-than on the JVM heap.
+processing-time ``interval``, for a long-running stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
-from boletim.functions import hex_id, in_range_or_null, month_start
+from boletim.functions import in_range_or_null, month_start
+from boletim.operators.quality import split_repeated
 from boletim.plans import anomalies as an
 from boletim.plans import outcomes as out
 from boletim.plans.checks import ATTENDANCE_COLUMNS
 from boletim.plans.incremental import refresh_outcomes
 from boletim.plans.staging import stage
+from boletim.session import LOOKUP_BYTES, cut_lineage
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Largest batch, in rows, whose hashes are sent to the rows written before.
+MOST_HASHES = LOOKUP_BYTES // 48
 
 
 def read_arrivals(
@@ -65,27 +68,48 @@ def stage_to_table(
     return writer.outputMode("append").start()
 
 
+def first_arrivals(batch: DataFrame, written: DataFrame | None = None) -> DataFrame:
+    """The distinct rows of ``batch`` that are not yet among the ``written`` ones.
+
+    Rows are told apart by their hashes, and only those that share one are
+    compared and grouped.  All others stay where they are, in the order of
+    arrival.  For a batch of usual size, the written rows stay there too.
+    """
+    if written is None:
+        once, rest = split_repeated(batch, batch.columns)
+        return rest.distinct() if once is None else once.unionByName(rest.distinct())
+    hashes = batch.select(F.xxhash64(*batch.columns).alias("__hash"))
+    if batch.count() <= MOST_HASHES:
+        written = cut_lineage(written.join(F.broadcast(hashes), F.xxhash64(*batch.columns) == F.col("__hash"), "left_semi"))
+    both = batch.withColumn("__new", F.lit(True)).unionByName(written.withColumn("__new", F.lit(False)))
+    once, rest = split_repeated(both, batch.columns)
+    firsts = rest.groupBy(*batch.columns).agg(F.every("__new").alias("__new"))
+    return (firsts if once is None else once.unionByName(firsts)).where("__new").drop("__new")
+
+
 def dedupe_to_table(
     arrivals: DataFrame, sink_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append only the first arrival of each distinct staged attendance row.
 
-    Ids that arrive as bytes stay bytes until the repeats are gone, which takes
-    half the room of their text in the shuffle and in the state.
+    The table itself is the memory of the rows seen so far.  So a batch that is
+    replayed after a stop, even midway through its write, adds just what is missing.
+    The table has to be one that this function began: a list of files that
+    another streaming writer left in its folder would hide what is appended.
     """
-    spark = arrivals.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    staged = stage(arrivals, "frequencia")
-    if isinstance(arrivals.schema["id_aluno"].dataType, BinaryType):
-        compact = staged.withColumn("id_aluno", F.unhex("id_aluno"))
-        firsts = compact.dropDuplicates(list(ATTENDANCE_COLUMNS)).withColumn("id_aluno", hex_id("id_aluno"))
-    else:
-        firsts = staged.dropDuplicates(list(ATTENDANCE_COLUMNS))
-    # Rows leave the state in no order, so only a strong codec makes their files small.
-    writer = firsts.writeStream.format("parquet").option("compression", "zstd").option("path", sink_path).option("checkpointLocation", checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        try:
+            written = batch.sparkSession.read.schema(batch.schema).parquet(sink_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            written = None
+        first_arrivals(batch, written).write.mode("append").parquet(sink_path)
+
+    writer = stage(arrivals, "frequencia").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
-    return writer.outputMode("append").start()
+    return writer.start()
 
 
 def quarantine_to_tables(

@@ -13,6 +13,7 @@ from boletim.plans import anomalies as an
 from boletim.plans import attendance as att
 from boletim.plans import checks as chk
 from boletim.plans import incremental as inc
+from boletim.streaming import jobs as sj
 from tests import fixtures as fx
 from tests.helpers import assert_same_rows, rows_of
 
@@ -88,7 +89,9 @@ def test_same_answer_when_too_many_keys_are_looked_up(spark, extract, monkeypatc
     assert_same_rows(rows_of(getattr(jobs, name)(spark, extract)), expected)
 
 
-@pytest.mark.parametrize("find", [an.duplicate_attendance_rows, an.attendance_rate_conflicts, lambda rows: inc.latest_rates(rows, "data_fim")])
+@pytest.mark.parametrize(
+    "find", [an.duplicate_attendance_rows, an.attendance_rate_conflicts, lambda rows: inc.latest_rates(rows, "data_fim"), sj.first_arrivals]
+)
 def test_only_repeated_records_are_grouped(spark, extract, no_small_tables, find):
     plan = plan_of(find(jobs.staged(spark, extract, "frequencia")))
     assert "LeftSemi, BuildRight" in plan

@@ -86,6 +86,19 @@ def test_stream_dedupe_and_aggregates(spark, source):
         assert report[key] == n, key
 
 
+@pytest.mark.parametrize("most", [sj.MOST_HASHES, 0])
+def test_stream_dedupe_completes_a_batch_that_was_written_in_part(spark, source, monkeypatch, most):
+    monkeypatch.setattr(sj, "MOST_HASHES", most)
+    tmp = tempfile.mkdtemp(prefix="stream-")
+    folder = split_into_files(f"{source}/frequencia.parquet", 2, f"{tmp}/in")
+    distinct = jobs.staged(spark, source, "frequencia").distinct()
+    distinct.where("id_turma % 2 = 0").write.parquet(f"{tmp}/out")
+    arrivals = sj.read_arrivals(spark, folder, read_raw(spark, source, "frequencia").schema, max_files=1)
+    sj.run(sj.dedupe_to_table(arrivals, f"{tmp}/out", f"{tmp}/ck"))
+    part_files = [name for name in os.listdir(f"{tmp}/out") if name.startswith("part-")]
+    assert_same_rows(rows_of(spark.read.parquet(*[f"{tmp}/out/{name}" for name in part_files])), rows_of(distinct))
+
+
 def test_stream_quarantine_equals_batch(spark, source):
     tmp = tempfile.mkdtemp(prefix="stream-")
     folder = split_into_files(f"{source}/frequencia.parquet", 3, f"{tmp}/in", reverse=True)
